@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators import gold, staging
+from playlake import session
+from playlake.operators import gold, songs, staging
+from playlake.plans import flat_chart
 from playlake.plans.star import Star
+from playlake.sources.tables import read_table
+from playlake.sources.warehouse import Warehouse
 
 
 def _star(spark: SparkSession, root: str) -> Star:
@@ -103,3 +107,46 @@ def artist_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).kpi_dashboard
+
+
+# --- flat interaction path -------------------------------------------------------------------
+
+
+def _interactions(spark: SparkSession, root: str) -> DataFrame:
+    session.configure(spark)
+    return read_table(spark, root, "interactions")
+
+
+def _clean_events(spark: SparkSession, root: str) -> DataFrame:
+    return songs.song_events(songs.flat_events(_interactions(spark, root)))
+
+
+def load_flat_events(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse.for_input(spark, root, "flat")
+    loaded = flat_chart.load_flat_events(flat_chart.with_source_file(_interactions(spark, root)), wh)
+    return loaded.select(*songs.FLAT_COLUMNS)
+
+
+def song_events(spark: SparkSession, root: str) -> DataFrame:
+    return _clean_events(spark, root)
+
+
+def top_songs(spark: SparkSession, root: str) -> DataFrame:
+    return songs.top_songs(_clean_events(spark, root))
+
+
+def user_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return songs.user_engagement(_clean_events(spark, root))
+
+
+def song_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return songs.song_catalog(_interactions(spark, root))
+
+
+def song_interaction_mix(spark: SparkSession, root: str) -> DataFrame:
+    return songs.song_interaction_mix(_clean_events(spark, root))
+
+
+def flat_song_chart(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse.for_input(spark, root, "flat")
+    return flat_chart.publish_song_chart(flat_chart.with_source_file(_interactions(spark, root)), wh)
