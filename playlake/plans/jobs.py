@@ -9,11 +9,13 @@ audit columns, so a rerun over unchanged input reproduces its output exactly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake import session
-from playlake.operators import gold, songs, staging
+from playlake.operators import gold, songs, staging, validation
 from playlake.plans import flat_chart
 from playlake.plans.star import Star
+from playlake.sources import broker
 from playlake.sources.tables import read_table
 from playlake.sources.warehouse import Warehouse
 
@@ -150,3 +152,63 @@ def song_interaction_mix(spark: SparkSession, root: str) -> DataFrame:
 def flat_song_chart(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.for_input(spark, root, "flat")
     return flat_chart.publish_song_chart(flat_chart.with_source_file(_interactions(spark, root)), wh)
+
+
+# --- validation, enrichment and batch profiles -----------------------------------------------
+
+
+def validate_required(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_required(_star(spark, root).plays)
+
+
+def validate_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_timestamp(_star(spark, root).plays)
+
+
+def enrich_time(spark: SparkSession, root: str) -> DataFrame:
+    return validation.enrich_time(_star(spark, root).plays)
+
+
+def enrich_completion(spark: SparkSession, root: str) -> DataFrame:
+    return validation.enrich_completion(_star(spark, root).plays)
+
+
+def stamp_processing(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return validation.stamp_summary(s.plays, s.as_of)
+
+
+def batch_profile(spark: SparkSession, root: str) -> DataFrame:
+    return validation.batch_profile(_star(spark, root).plays)
+
+
+def device_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return validation.device_distribution(_star(spark, root).plays)
+
+
+def hourly_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return validation.hourly_distribution(_star(spark, root).plays)
+
+
+# --- broker records --------------------------------------------------------------------------
+
+
+def _messages(spark: SparkSession, root: str) -> DataFrame:
+    session.configure(spark)
+    return read_table(spark, root, "play_messages")
+
+
+def latest_message_text(messages: DataFrame) -> str:
+    """Latest broker time as ISO 8601 text (UTC, microseconds): the processing time of a drain."""
+    return messages.agg(
+        F.date_format(F.max("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("t")
+    ).first()["t"]
+
+
+def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    return broker.decode_messages(_messages(spark, root))
+
+
+def validate_presence(spark: SparkSession, root: str) -> DataFrame:
+    messages = _messages(spark, root)
+    return broker.validate_presence(messages, latest_message_text(messages))
