@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake import session
-from playlake.operators import gold, songs, staging, validation
+from playlake.operators import gold, quality, songs, staging, validation
 from playlake.plans import flat_chart
 from playlake.plans.star import Star
 from playlake.sources import broker
@@ -212,3 +212,59 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 def validate_presence(spark: SparkSession, root: str) -> DataFrame:
     messages = _messages(spark, root)
     return broker.validate_presence(messages, latest_message_text(messages))
+
+
+# --- data tests and monitors -----------------------------------------------------------------
+
+
+def _models(s: Star) -> dict[str, DataFrame]:
+    return {
+        "dim_artists": s.artists,
+        "dim_tracks": s.tracks,
+        "fact_plays": s.fact,
+        "fct_daily_plays": s.daily,
+        "dim_artist_stats": s.artist_stats,
+    }
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_models(_star(spark, root)))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_models(_star(spark, root)))
+
+
+def check_relationship(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.check_relationship(s.fact, s.users)
+
+
+def bronze_freshness(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.bronze_freshness(s.plays, s.as_of)
+
+
+def silver_completeness(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.silver_completeness(s.fact, s.as_of)
+
+
+def gold_activity(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.gold_activity(s.fact, s.as_of)
+
+
+def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.hourly_volume(s.fact, s.as_of)
+
+
+def volume_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.volume_anomaly(quality.hourly_volume(s.fact, s.as_of))
+
+
+def hourly_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.hourly_quality_monitor(s.plays, s.fact, s.as_of)
