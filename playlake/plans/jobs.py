@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake import session
-from playlake.operators import gold, quality, songs, staging, validation
+from playlake.operators import catalog, gold, quality, serving, songs, staging, validation
 from playlake.plans import flat_chart
 from playlake.plans.star import Star
-from playlake.sources import broker
+from playlake.sources import broker, jdbc
 from playlake.sources.tables import read_table
 from playlake.sources.warehouse import Warehouse
 
@@ -268,3 +268,47 @@ def volume_anomaly(spark: SparkSession, root: str) -> DataFrame:
 def hourly_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return quality.hourly_quality_monitor(s.plays, s.fact, s.as_of)
+
+
+# --- serving tables --------------------------------------------------------------------------
+
+
+def _serving_plays(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return serving.serving_plays(read_table(spark, root, "play_records"), s.users)
+
+
+def serving_plays(spark: SparkSession, root: str) -> DataFrame:
+    return _serving_plays(spark, root)
+
+
+def serving_user_metrics(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    plays = serving.serving_plays(read_table(spark, root, "play_records"), s.users)
+    return serving.serving_user_metrics(plays, s.as_of)
+
+
+def serving_artist_metrics(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return serving.serving_artist_metrics(read_table(spark, root, "play_records"), s.as_of)
+
+
+def serving_insert_new_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Insert staged plays into a serving copy of the play records; ids already held are kept."""
+    s = _star(spark, root)
+    wh = Warehouse.for_input(spark, root, "serving")
+    if not wh.exists("play_records"):
+        wh.publish(read_table(spark, root, "play_records").select(*serving.PLAY_RECORD_COLUMNS), "play_records")
+    target = wh.read("play_records")
+    new_rows = serving.insert_if_absent(target, serving.staged_as_records(s.staged, s.as_of))
+    wh.append(new_rows, "play_records")
+    return wh.read("play_records")
+
+
+def catalog_clean_export(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the catalogue and replace a relational table with it (embedded database here)."""
+    session.configure(spark)
+    cleaned = catalog.clean_catalog(read_table(spark, root, "track_catalog"))
+    url = f"jdbc:derby:{session.local_path(session.scratch_root(spark))}/playlake/catalog_db;create=true"
+    jdbc.export_jdbc(cleaned, url, "TRACK_CATALOG")
+    return jdbc.read_jdbc(spark, url, "TRACK_CATALOG")

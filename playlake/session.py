@@ -51,7 +51,12 @@ def scratch_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     local = tempfile.mkdtemp(prefix="playlake-")
     spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
-    return local
+    return checkpoint_dir(spark).rstrip("/")
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path (for tools that take file-system paths)."""
+    return path[len("file:"):] if path.startswith("file:") else path
 
 
 def local_session(app: str = "playlake", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
