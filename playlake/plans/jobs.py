@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake import session
-from playlake.operators import catalog, gold, quality, serving, songs, staging, validation
+from playlake.operators import (
+    analytics,
+    catalog,
+    clustering,
+    gold,
+    quality,
+    sequences,
+    serving,
+    songs,
+    staging,
+    validation,
+)
 from playlake.plans import flat_chart
 from playlake.plans.star import Star
 from playlake.sources import broker, jdbc
@@ -312,3 +323,61 @@ def catalog_clean_export(spark: SparkSession, root: str) -> DataFrame:
     url = f"jdbc:derby:{session.local_path(session.scratch_root(spark))}/playlake/catalog_db;create=true"
     jdbc.export_jdbc(cleaned, url, "TRACK_CATALOG")
     return jdbc.read_jdbc(spark, url, "TRACK_CATALOG")
+
+
+# --- reports ---------------------------------------------------------------------------------
+
+
+def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duplicate_event_report(_star(spark, root).plays)
+
+
+def daily_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return analytics.daily_top_tracks(s.fact, s.tracks)
+
+
+def regional_trends(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return analytics.regional_trends(s.fact, s.regions)
+
+
+def genre_daily_mix(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return analytics.genre_daily_mix(s.fact, s.artists)
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_arrival_profile(_star(spark, root).plays)
+
+
+def approx_daily_reach(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_daily_reach(_star(spark, root).fact)
+
+
+def approx_play_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_play_time_quantiles(_star(spark, root).fact)
+
+
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_retention_cohorts(_star(spark, root).staged)
+
+
+def track_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.track_history_snapshot(_star(spark, root).staged)
+
+
+def user_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.user_history_scd2(_star(spark, root).staged)
+
+
+def premium_upgrades_daily(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.premium_upgrades_daily(sequences.user_history_scd2(_star(spark, root).staged))
+
+
+def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.listening_sessions(_star(spark, root).staged)
+
+
+def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.taste_clusters(_star(spark, root).user_behavior)
