@@ -8,6 +8,9 @@ audit columns, so a rerun over unchanged input reproduces its output exactly.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from playlake.operators import (
     analytics,
     catalog,
     clustering,
+    facts,
     gold,
     quality,
     sequences,
@@ -24,7 +28,8 @@ from playlake.operators import (
     staging,
     validation,
 )
-from playlake.plans import flat_chart
+from playlake.operators.dimensions import time_literal
+from playlake.plans import flat_chart, incremental, refresh
 from playlake.plans.star import Star
 from playlake.sources import broker, jdbc
 from playlake.sources.tables import read_table
@@ -381,3 +386,44 @@ def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clustering.taste_clusters(_star(spark, root).user_behavior)
+
+
+# --- incremental loads and the scheduled refresh ---------------------------------------------
+
+DEFAULT_CUT = dt.datetime(2024, 3, 15)
+
+
+def plays_after_high_water(spark: SparkSession, root: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Staged plays strictly after the newest event of a fact loaded from rows landed before ``cut``."""
+    s = _star(spark, root)
+    before = s.plays.filter(F.col("loaded_at") < time_literal(cut).cast("timestamp_ntz"))
+    mark = incremental.high_water_mark(staging.stage_plays(before))
+    return incremental.after_mark(s.staged, mark).select("event_id", "event_timestamp")
+
+
+def upsert_plays(spark: SparkSession, root: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Fact loaded from rows landed before ``cut``, then upserted with a 10-minute lookback."""
+    s = _star(spark, root)
+    wh = Warehouse.for_input(spark, root, "upsert")
+    store = incremental.FactStore(spark, wh.path("fact_plays"), wh.path("_scratch"))
+    before = s.plays.filter(F.col("loaded_at") < time_literal(cut).cast("timestamp_ntz"))
+    store.replace(facts.fact_plays(staging.stage_plays(before), s.as_of))
+    incremental.incremental_load(store, s.staged, s.as_of)
+    return store.read().select(
+        "play_key", "event_id", "event_timestamp", "date_key", "play_duration_ms", "play_completion_type"
+    )
+
+
+def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The fact left by one incremental load per load date, starting from an empty fact."""
+    s = _star(spark, root)
+    wh = Warehouse.for_input(spark, root, "backfill")
+    run = wh.path(f"run-{uuid.uuid4().hex}")
+    store = incremental.FactStore(spark, f"{run}/fact_plays", f"{run}/_scratch")
+    incremental.backfill_by_day(s.plays, store, run_at=s.as_of)
+    return store.read().select("play_key", "event_id", "event_timestamp", "date_key")
+
+
+def refresh_lake_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return refresh.refresh_lake_to_gold(s.plays, Warehouse.for_input(spark, root, "lakehouse"), s.as_of)
