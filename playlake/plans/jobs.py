@@ -31,7 +31,8 @@ from playlake.operators import (
 from playlake.operators.dimensions import time_literal
 from playlake.plans import flat_chart, incremental, refresh
 from playlake.plans.star import Star
-from playlake.sources import broker, jdbc
+from playlake.functions.timeparse import iso_instant
+from playlake.sources import broker, jdbc, lake
 from playlake.sources.tables import read_table
 from playlake.sources.warehouse import Warehouse
 
@@ -427,3 +428,54 @@ def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
 def refresh_lake_to_gold(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return refresh.refresh_lake_to_gold(s.plays, Warehouse.for_input(spark, root, "lakehouse"), s.as_of)
+
+
+# --- landing zone ----------------------------------------------------------------------------
+
+
+def _run_folder(spark: SparkSession, root: str, name: str) -> str:
+    """A fresh folder for one run of a landing job (so reading back shows exactly this run)."""
+    return Warehouse.for_input(spark, root, name).path(f"run-{uuid.uuid4().hex}")
+
+
+def latest_interaction_text(interactions: DataFrame) -> str:
+    """Latest interaction instant as UTC text: the processing time of a landing run."""
+    instant = iso_instant(F.col("timestamp"))
+    return interactions.agg(
+        F.date_format(F.max(instant), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")
+    ).first()["t"]
+
+
+def land_hourly(spark: SparkSession, root: str) -> DataFrame:
+    interactions = _interactions(spark, root)
+    path = _run_folder(spark, root, "landing")
+    lake.land_hourly(interactions, path, latest_interaction_text(interactions))
+    return lake.read_hourly(spark, path, interactions.schema)
+
+
+def land_daily(spark: SparkSession, root: str) -> DataFrame:
+    messages = _messages(spark, root)
+    path = _run_folder(spark, root, "landing")
+    streams = messages.filter(F.col("topic") == "music-streams")
+    lake.land_daily(streams, path, latest_message_text(messages).replace("T", " "))
+    return lake.read_daily(spark, path)
+
+
+def land_json_arrays(spark: SparkSession, root: str) -> DataFrame:
+    plays = _star(spark, root).plays
+    path = _run_folder(spark, root, "landing") + "/raw"
+    lake.land_json_arrays(plays, path, "file_date")
+    return lake.read_json_arrays(spark, path, plays.schema)
+
+
+def land_parquet(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    path = _run_folder(spark, root, "landing") + "/processed"
+    enriched = lake.with_event_time(s.plays, s.as_of)
+    lake.land_parquet(enriched, path)
+    return lake.read_parquet(spark, path, enriched.schema)
+
+
+def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
+    session.configure(spark)
+    return lake.lake_inventory(read_table(spark, root, "lake_objects"))

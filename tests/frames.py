@@ -44,10 +44,13 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        # A Spark struct compares like a DuckDB struct: by field name and value.
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, bytes):
         return v.hex()
     if isinstance(v, bool):
