@@ -117,6 +117,11 @@ def _recency_key() -> F.Column:
     return F.struct("loaded_at", "event_timestamp", "filename")
 
 
+def passing_rows(plays: DataFrame) -> DataFrame:
+    """Typed, cleaned rows that pass every row-level staging rule (copies not yet resolved)."""
+    return _cleaned(_typed(plays).filter(_first_reason().isNull()))
+
+
 def stage_plays(plays: DataFrame) -> DataFrame:
     """Typed, cleaned plays with exactly one row per event id.
 
@@ -124,7 +129,7 @@ def stage_plays(plays: DataFrame) -> DataFrame:
     lower-cases region and genre, trims track and artist names. Among copies of an event the one
     loaded last wins, then the later event time, then the greater file name.
     """
-    passing = _cleaned(_typed(plays).filter(_first_reason().isNull()))
+    passing = passing_rows(plays)
     row = F.struct(*[F.col(c) for c in STAGED_COLUMNS])
     return (
         passing.groupBy("event_id")
