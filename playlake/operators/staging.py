@@ -113,8 +113,9 @@ def _cleaned(typed: DataFrame, *extra: str) -> DataFrame:
 
 
 def _recency_key() -> F.Column:
-    # Latest load wins, then the later event time, then the greater file name.
-    return F.struct("loaded_at", "event_timestamp", "filename")
+    # Latest load wins, then the later event time, then the greater file name. Copies still tied
+    # are ordered by their whole content, so the same input always stages the same row.
+    return F.struct("loaded_at", "event_timestamp", "filename", F.struct(*STAGED_COLUMNS).alias("row"))
 
 
 def passing_rows(plays: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ def stage_plays(plays: DataFrame) -> DataFrame:
 
     Keeps ``track_play`` events with a parseable time, a track and non-empty user and event ids;
     lower-cases region and genre, trims track and artist names. Among copies of an event the one
-    loaded last wins, then the later event time, then the greater file name.
+    loaded last wins, then the later event time, then the greater file name (then the greater
+    content, so reruns agree).
     """
     passing = passing_rows(plays)
     row = F.struct(*[F.col(c) for c in STAGED_COLUMNS])
@@ -156,9 +158,7 @@ def quarantine(plays: DataFrame) -> DataFrame:
     # passing row of that event is superseded. The winner is found by a map-side-combined
     # aggregation and joined back on the event id (adaptive execution splits a hot id).
     winners = passing.groupBy("event_id").agg(
-        F.max_by("_row_id", F.struct("loaded_at", "event_timestamp", "filename", "_row_id")).alias(
-            "_win_id"
-        )
+        F.max_by("_row_id", F.struct(_recency_key(), F.col("_row_id"))).alias("_win_id")
     )
     superseded = (
         passing.join(winners, "event_id")

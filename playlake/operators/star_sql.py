@@ -48,6 +48,17 @@ def pct_sql(n: str, d: str) -> str:
 
 
 AS_OF = "(SELECT max(loaded_at) FROM plays)"
+
+# Final tie-break among copies: the whole staged row, greatest first, NULL lowest.
+_CONTENT_DESC = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in [
+        "event_id", "user_id", "lower(user_region)", "user_premium", "track_id", "trim(track_name, ' ')",
+        "artist_id", "trim(artist_name, ' ')", "lower(genre)", "duration_ms", "play_duration_ms",
+        "device_type", "event_timestamp", "explicit", "danceability", "energy", "valence", "completed",
+        "filename", "loaded_at", "file_date",
+    ]
+)
 RUN_AT = f"CAST({AS_OF} AS TIMESTAMPTZ)"
 
 TYPED_CTE = f"""
@@ -68,7 +79,8 @@ staged AS (
            lower(genre) AS genre, duration_ms, play_duration_ms, device_type, event_timestamp,
            explicit, danceability, energy, valence, completed, filename, loaded_at, file_date,
            row_number() OVER (PARTITION BY event_id
-                              ORDER BY loaded_at DESC, event_timestamp DESC, filename DESC) AS rn
+                              ORDER BY loaded_at DESC, event_timestamp DESC, filename DESC,
+                                       {_CONTENT_DESC}) AS rn
     FROM typed
     WHERE event_type = 'track_play' AND event_timestamp IS NOT NULL AND track_id IS NOT NULL
       AND user_id IS NOT NULL AND user_id <> '' AND event_id IS NOT NULL AND event_id <> ''

@@ -79,14 +79,20 @@ def replace_by_key(key: list[str]) -> Callable[[DataFrame | None, DataFrame], Da
 
 
 def keep_latest(key: str, order: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge rule: one row per key, the greatest by ``order`` among current and batch rows."""
+    """Merge rule: one row per key, the greatest by ``order`` (then by whole content) among
+    current and batch rows."""
 
     def merge(current: DataFrame | None, updates: DataFrame) -> DataFrame:
         rows = updates if current is None else current.unionByName(updates.select(*current.columns))
         cols = rows.columns
         return (
             rows.groupBy(key)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("r"))
+            .agg(
+                F.max_by(
+                    F.struct(*[F.col(c) for c in cols]),
+                    F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in cols])),
+                ).alias("r")
+            )
             .select("r.*")
         )
 
