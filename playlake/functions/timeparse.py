@@ -1,13 +1,14 @@
 """Strict ISO 8601 parsing as Spark column expressions.
 
-Producers send event times as text. Spark's own casts are lenient (they accept
-``2024`` or ``2024-1-1``), so the accepted shape is pinned down by one regular
-expression and the calendar check is left to ``try_make_timestamp*``, which
-returns NULL for dates such as 30 February.
-
-Accepted: ``YYYY-MM-DD``, optionally followed by ``T`` or a space and
-``HH:MM``, optional ``:SS``, optional fraction of up to six digits, then an
-optional ``Z`` or ``+HH:MM`` / ``-HH:MM`` offset.
+Producers send event times as text. Spark's casts are lenient (they accept ``2024`` or
+``2024-1-1``), so the accepted shape is pinned down by one regular expression, and Spark's
+datetime parser (strict about the calendar) turns the text into a time. Per row that is one
+pattern match, one replace and one parse, all inside generated code.
+
+Accepted: ``YYYY-MM-DD``, optionally followed by ``T`` or a space and ``HH:MM``, optional
+``:SS``, optional fraction of up to six digits, then an optional ``Z`` or ``+HH:MM`` /
+``-HH:MM`` offset. Wall-clock results assume the session time zone is UTC, which
+``playlake.session.configure`` sets.
 """
 
 from __future__ import annotations
@@ -15,49 +16,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The accepted shape with its parts as groups: date, hour, minute, second, fraction, zone.
 ISO_8601_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?"
     r"(Z|[+-]\d{2}:\d{2})?$"
 )
 
-
-def _group(text: Column, index: int) -> Column:
-    return F.regexp_extract(text, ISO_8601_PATTERN, index)
-
-
-def _int_or_zero(text: Column, index: int) -> Column:
-    part = _group(text, index)
-    return F.when(part == "", F.lit(0)).otherwise(part.try_cast("int"))
-
-
-def _seconds(text: Column) -> Column:
-    """Seconds with their micro-fraction as decimal(8,6)."""
-    whole = _group(text, 6)
-    fraction = _group(text, 7)
-    secs = F.when(whole == "", F.lit("0")).otherwise(whole)
-    frac = F.when(fraction == "", F.lit("0")).otherwise(fraction)
-    return F.concat(secs, F.lit("."), frac).try_cast("decimal(8,6)")
-
-
-def _offset_ok(text: Column) -> Column:
-    zone = _group(text, 8)
-    hh = F.substring(zone, 2, 2).try_cast("int")
-    mm = F.substring(zone, 5, 2).try_cast("int")
-    return (zone == "") | (zone == "Z") | ((hh < 24) & (mm < 60))
+# The same shape with field ranges checked (hour 00-23, minute and second 00-59, offset < 24h).
+_SHAPE = (
+    r"^\d{4}-\d{2}-\d{2}"
+    r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?)?"
+    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$"
+)
+_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_WALL_FORMAT = "yyyy-MM-dd[ HH:mm[:ss[.SSSSSS]]]"
 
 
-def _shape_ok(text: Column) -> Column:
-    hour = _int_or_zero(text, 4)
-    minute = _int_or_zero(text, 5)
-    second = _int_or_zero(text, 6)
-    return (
-        text.rlike(ISO_8601_PATTERN)
-        & (hour < 24)
-        & (minute < 60)
-        & (second < 60)
-        & _offset_ok(text)
-    )
+def _wall_text(text: Column) -> Column:
+    """The text without its zone, with a space between date and time."""
+    return F.translate(F.regexp_replace(text, _ZONE, ""), "T", " ")
 
 
 def iso_wall_clock(text: Column) -> Column:
@@ -65,31 +43,16 @@ def iso_wall_clock(text: Column) -> Column:
 
     NULL when the text is null, empty, not ISO 8601 or not a real date and time.
     """
-    made = F.try_make_timestamp_ntz(
-        _group(text, 1).try_cast("int"),
-        _group(text, 2).try_cast("int"),
-        _group(text, 3).try_cast("int"),
-        _int_or_zero(text, 4),
-        _int_or_zero(text, 5),
-        _seconds(text),
-    )
-    return F.when(_shape_ok(text), made)
+    parsed = F.try_to_timestamp(_wall_text(text), F.lit(_WALL_FORMAT)).cast("timestamp_ntz")
+    return F.when(text.rlike(_SHAPE), parsed)
 
 
 def iso_instant(text: Column) -> Column:
     """The instant the text names (``timestamp``): the offset or ``Z`` is applied, none means UTC."""
-    zone = _group(text, 8)
-    zone_id = F.when((zone == "") | (zone == "Z"), F.lit("UTC")).otherwise(zone)
-    made = F.try_make_timestamp(
-        _group(text, 1).try_cast("int"),
-        _group(text, 2).try_cast("int"),
-        _group(text, 3).try_cast("int"),
-        _int_or_zero(text, 4),
-        _int_or_zero(text, 5),
-        _seconds(text),
-        zone_id,
-    )
-    return F.when(_shape_ok(text) & iso_wall_clock(text).isNotNull(), made)
+    zone = F.regexp_extract(text, _ZONE, 1)
+    zoned = F.concat(_wall_text(text), F.when(zone == "", F.lit("Z")).otherwise(zone))
+    parsed = F.try_to_timestamp(zoned, F.lit(_WALL_FORMAT + "XXX"))
+    return F.when(text.rlike(_SHAPE), parsed)
 
 
 def iso_outcome(text: Column) -> Column:

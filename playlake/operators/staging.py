@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake import session
 from playlake.functions.timeparse import event_time_text, iso_wall_clock
 
 TRACK_PLAY = "track_play"
@@ -147,21 +148,25 @@ def quarantine(plays: DataFrame) -> DataFrame:
     per-event dedupe are 'superseded'; exact copies of the winning row count as superseded
     except one.
     """
-    typed = (
-        _typed(plays)
-        .withColumn("reason", _first_reason())
+    typed = _typed(plays).withColumn("reason", _first_reason())
+    failed = _cleaned(typed.filter(F.col("reason").isNotNull()), "reason")
+    passing = passing_rows(plays)
+    # Only events landed more than once can lose the dedupe. Their rows get an id, pinned by a
+    # checkpoint so that both uses below see the same ids; the id breaks the last ties, so
+    # exactly one row per event wins and every other row of that event is superseded. The
+    # winner comes from a map-side-combined aggregation joined back on the event id.
+    repeated = passing.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    session.scratch_root(plays.sparkSession)
+    copies = (
+        passing.join(repeated.select("event_id"), "event_id", "left_semi")
         .withColumn("_row_id", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    failed = _cleaned(typed.filter(F.col("reason").isNotNull()), "reason")
-    passing = _cleaned(typed.filter(F.col("reason").isNull()), "_row_id")
-    # The row id breaks the remaining ties, so exactly one row per event id wins; every other
-    # passing row of that event is superseded. The winner is found by a map-side-combined
-    # aggregation and joined back on the event id (adaptive execution splits a hot id).
-    winners = passing.groupBy("event_id").agg(
+    winners = copies.groupBy("event_id").agg(
         F.max_by("_row_id", F.struct(_recency_key(), F.col("_row_id"))).alias("_win_id")
     )
     superseded = (
-        passing.join(winners, "event_id")
+        copies.join(winners, "event_id")
         .filter(F.col("_row_id") != F.col("_win_id"))
         .select(*STAGED_COLUMNS)
         .withColumn("reason", F.lit("superseded"))
