@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ def rank_with_gaps(df: DataFrame, value: str, name: str, within: list[str] | Non
 
 def artist_performance(stats: DataFrame, run_at=None) -> DataFrame:
     """Artist leaderboard: ranks by plays and listeners, rank in genre family, and a segment."""
+    # One row per artist, read four times below (three rank histograms and the base rows).
     active = stats.filter(F.col("total_plays") > 0).select(
         "artist_key",
         "artist_name",
@@ -42,7 +44,7 @@ def artist_performance(stats: DataFrame, run_at=None) -> DataFrame:
         "popularity_tier",
         "top_region",
         "top_region_percentage",
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     ranked = rank_with_gaps(active, "total_plays", "rank_total_plays")
     ranked = rank_with_gaps(ranked, "unique_listeners", "rank_unique_listeners")
     ranked = rank_with_gaps(ranked, "total_plays", "rank_in_genre", within=["genre_category"])
@@ -75,14 +77,17 @@ def kpi_dashboard(daily: DataFrame, calendar: DataFrame, run_at=None) -> DataFra
     "7d" frame. The window runs over one row per day, which stays small at any data volume.
     """
     w = Window.orderBy("date_key")
-    lag_plays = F.lag("total_plays", 7).over(w)
-    lag_users = F.lag("unique_users", 7).over(w)
-    trended = daily.select(
+    windowed = daily.select(
         "*",
         F.avg("total_plays").over(w.rowsBetween(-6, 0)).alias("avg_plays_7d"),
         F.avg("unique_users").over(w.rowsBetween(-6, 0)).alias("avg_users_7d"),
-        pct(F.col("total_plays") - lag_plays, lag_plays).alias("plays_growth_7d_pct"),
-        pct(F.col("unique_users") - lag_users, lag_users).alias("users_growth_7d_pct"),
+        F.lag("total_plays", 7).over(w).alias("_lag_plays"),
+        F.lag("unique_users", 7).over(w).alias("_lag_users"),
+    )
+    trended = windowed.select(
+        "*",
+        pct(F.col("total_plays") - F.col("_lag_plays"), "_lag_plays").alias("plays_growth_7d_pct"),
+        pct(F.col("unique_users") - F.col("_lag_users"), "_lag_users").alias("users_growth_7d_pct"),
     )
     cal = calendar.select(F.col("time_key").alias("date_key"), "full_date")
     return trended.join(cal, "date_key").select(

@@ -49,7 +49,7 @@ def extract_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_plays(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).staged
+    return staging.stage_plays(_star(spark, root).plays)
 
 
 def staging_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +84,9 @@ def dim_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_plays(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).fact
+    # A single pass over staged plays: nothing to share, so staging is not cached here.
+    s = _star(spark, root)
+    return facts.fact_plays(staging.stage_plays(s.plays), s.as_of)
 
 
 # --- gold and marts --------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +38,16 @@ class Star:
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> "Star":
         session.configure(spark)
+        if as_of is None:
+            as_of = latest_load(read_table(spark, root, "plays", spread=False))
         return cls(read_table(spark, root, "plays"), as_of)
 
     @cached_property
     def staged(self) -> DataFrame:
-        return self._staged if self._staged is not None else staging.stage_plays(self.plays)
+        """Staged plays, materialised once: every model of this star reads the same rows."""
+        if self._staged is not None:
+            return self._staged
+        return staging.stage_plays(self.plays).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def artists(self) -> DataFrame:

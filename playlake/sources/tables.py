@@ -18,15 +18,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """Read one landed table. Parquet carries its own schema; nothing is inferred from data.
 
-    A table stored in fewer splits than the cluster has cores (a small extract, a single large
-    row group) is spread over all cores first, since every job parses and hashes each row; a
-    large table already has many more splits than cores and is read as it is.
+    With ``spread``, a table stored in fewer splits than the cluster has cores (a small extract,
+    a single large row group) is spread over all cores first, since jobs parse and hash every
+    row; a large table already has many more splits than cores and is read as it is.
     """
     df = spark.read.parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
