@@ -111,12 +111,17 @@ def late_arrival_profile(plays: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_reach(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact plays and HyperLogLog++ estimates of distinct listeners and tracks per day."""
+def approx_daily_reach(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact plays and HLL sketch estimates of distinct listeners and tracks per day.
+
+    The sketches (Apache DataSketches HLL, 2^k buckets, about 0.8% relative error at k = 14)
+    are exact while a day has few distinct values and fixed-size however large it grows, and
+    sketches of different days can be merged for longer ranges.
+    """
     return fact.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("user_key", rsd).cast("double").alias("approx_users"),
-        F.approx_count_distinct("track_key", rsd).cast("double").alias("approx_tracks"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_key", lg_config_k)).cast("double").alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("track_key", lg_config_k)).cast("double").alias("approx_tracks"),
     )
 
 
