@@ -132,13 +132,13 @@ def stage_plays(plays: DataFrame) -> DataFrame:
     loaded last wins, then the later event time, then the greater file name (then the greater
     content, so reruns agree).
     """
-    passing = passing_rows(plays)
+    return dedupe(passing_rows(plays))
+
+
+def dedupe(passing: DataFrame) -> DataFrame:
+    """One row per event id among rows that passed the row-level rules (see ``stage_plays``)."""
     row = F.struct(*[F.col(c) for c in STAGED_COLUMNS])
-    return (
-        passing.groupBy("event_id")
-        .agg(F.max_by(row, _recency_key()).alias("r"))
-        .select("r.*")
-    )
+    return passing.groupBy("event_id").agg(F.max_by(row, _recency_key()).alias("r")).select("r.*")
 
 
 def quarantine(plays: DataFrame) -> DataFrame:
