@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.numeric import pct
 from playlake.functions.timeparse import event_time_text, iso_wall_clock
+from playlake.operators.gold import small_dimension
 
 LINEAGE = ["filename", "loaded_at", "file_date"]
 
@@ -63,11 +64,15 @@ def _daily_share(per_group: DataFrame, group: str) -> DataFrame:
 
 def regional_trends(fact: DataFrame, regions: DataFrame) -> DataFrame:
     """Daily plays and listeners per region name, with each region's share of the day."""
+    # One row per (day, region code, listener) before the join: plays are summed, listeners
+    # stay countable.
+    per_listener = fact.filter(F.col("region_key").isNotNull()).groupBy("date_key", "region_key", "user_key").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     per_region = (
-        fact.select("date_key", "region_key", "user_key")
-        .join(regions.select("region_key", "region_name"), "region_key")
+        per_listener.join(small_dimension(regions.select("region_key", "region_name")), "region_key")
         .groupBy("date_key", "region_name")
-        .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_key").alias("listeners"))
+        .agg(F.sum("n").cast("bigint").alias("plays"), F.countDistinct("user_key").alias("listeners"))
     )
     return _daily_share(per_region, "region_name").select(
         "date_key", "region_name", "plays", "listeners", "share_pct"
@@ -76,11 +81,11 @@ def regional_trends(fact: DataFrame, regions: DataFrame) -> DataFrame:
 
 def genre_daily_mix(fact: DataFrame, artists: DataFrame) -> DataFrame:
     """Daily plays per genre family with each family's share of the day's plays with an artist."""
+    per_artist = fact.groupBy("date_key", "artist_key").agg(F.count(F.lit(1)).alias("n"))
     per_genre = (
-        fact.select("date_key", "artist_key")
-        .join(artists.select("artist_key", "genre_category"), "artist_key")
+        per_artist.join(artists.select("artist_key", "genre_category"), "artist_key")
         .groupBy("date_key", "genre_category")
-        .agg(F.count(F.lit(1)).alias("plays"))
+        .agg(F.sum("n").cast("bigint").alias("plays"))
     )
     return _daily_share(per_genre, "genre_category").select("date_key", "genre_category", "plays", "share_pct")
 

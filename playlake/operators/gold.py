@@ -1,8 +1,9 @@
 """Gold tables: daily volume and the artist, track and listener statistics.
 
 Every table aggregates the fact first and joins the (much smaller) dimension rows afterwards.
-Dimension joins carry no broadcast hint: adaptive execution measures the dimension at run time
-and broadcasts it only when it is actually small.
+Device and region dimensions are broadcast only after their row count is checked
+(``small_dimension``); listener, track and artist dimensions are joined after aggregation and left
+to adaptive execution, which broadcasts a side only once its real size is known.
 """
 
 from __future__ import annotations
@@ -15,10 +16,24 @@ from playlake.functions.numeric import mean6, pct
 from playlake.operators.dimensions import run_time
 
 
+# Dimensions with at most this many rows are broadcast to the fact side of a join.
+BROADCAST_MAX_ROWS = 100_000
+
+
 def _count_rows():
     return F.count(F.lit(1))
 
 
+def small_dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Device types and region codes are few, but they come from the data, so their size is
+    measured (one small count) before anything is broadcast; above the bound the join stays a
+    shuffle join.
+    """
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+
+
 def _sum_if(cond) -> F.Column:
     """Count of rows meeting ``cond``; NULL (not 0) when none does."""
     return F.sum(F.when(cond, F.lit(1))).cast("bigint")
@@ -30,7 +45,7 @@ def fct_daily_plays(fact: DataFrame, devices: DataFrame, run_at=None) -> DataFra
     One pass over the fact: the device and part-of-day splits are conditional sums rather than
     separate scans and joins. Plays whose device has no category still count in the totals.
     """
-    cats = devices.select("device_key", "device_category")
+    cats = small_dimension(devices.select("device_key", "device_category"))
     plays = fact.join(cats, "device_key", "left")
     cat, tod = F.col("device_category"), F.col("time_of_day")
     daily = plays.groupBy("date_key").agg(
@@ -81,11 +96,11 @@ def fct_daily_plays(fact: DataFrame, devices: DataFrame, run_at=None) -> DataFra
 
 def daily_device_plays(fact: DataFrame, devices: DataFrame) -> DataFrame:
     """Plays per day and device category; plays without a device are left out."""
+    per_device = fact.groupBy("date_key", "device_key").agg(_count_rows().alias("n"))
     return (
-        fact.select("date_key", "device_key")
-        .join(devices.select("device_key", "device_category"), "device_key")
+        per_device.join(small_dimension(devices.select("device_key", "device_category")), "device_key")
         .groupBy("date_key", "device_category")
-        .agg(_count_rows().alias("plays"))
+        .agg(F.sum("n").cast("bigint").alias("plays"))
     )
 
 
@@ -100,12 +115,15 @@ def artist_region_share(fact: DataFrame, regions: DataFrame) -> DataFrame:
     Unknown codes pool under one name. The per-artist total is a second small aggregation joined
     back, so no artist's rows are gathered into one task.
     """
-    per_region = (
+    per_code = (
         fact.filter(F.col("artist_key").isNotNull() & F.col("region_key").isNotNull())
-        .select("artist_key", "region_key")
-        .join(regions.select("region_key", "region_name"), "region_key")
+        .groupBy("artist_key", "region_key")
+        .agg(_count_rows().alias("n"))
+    )
+    per_region = (
+        per_code.join(small_dimension(regions.select("region_key", "region_name")), "region_key")
         .groupBy("artist_key", "region_name")
-        .agg(_count_rows().alias("plays"))
+        .agg(F.sum("n").cast("bigint").alias("plays"))
     )
     totals = per_region.groupBy("artist_key").agg(F.sum("plays").alias("artist_plays"))
     return per_region.join(totals, "artist_key").select(
@@ -224,12 +242,16 @@ def dim_track_stats(fact: DataFrame, tracks: DataFrame, artists: DataFrame, run_
 
 
 def favorite_genre(fact: DataFrame, artists: DataFrame) -> DataFrame:
-    """Most played artist genre per listener; ties to the smaller genre, NULL last."""
+    """Most played artist genre per listener; ties to the smaller genre, NULL last.
+
+    Plays are counted per (listener, artist) before the artist join, so the join sees one row
+    per pair instead of one per play.
+    """
+    per_artist = fact.groupBy("user_key", "artist_key").agg(_count_rows().alias("_c"))
     counts = (
-        fact.select("user_key", "artist_key")
-        .join(artists.select("artist_key", "genre"), "artist_key")
+        per_artist.join(artists.select("artist_key", "genre"), "artist_key")
         .groupBy("user_key", "genre")
-        .agg(_count_rows().alias("n"))
+        .agg(F.sum("_c").alias("n"))
     )
     key = F.struct((-F.col("n")).alias("neg"), F.col("genre").isNull().alias("is_null"), "genre")
     return counts.groupBy("user_key").agg(F.min_by("genre", key).alias("favorite_genre"))
