@@ -109,3 +109,24 @@ def test_play_without_artist_counts_in_totals_only(spark):
     assert s.daily.first().total_plays == 2
     assert s.artist_stats.agg(F.sum("total_plays")).first()[0] == 1
     assert [r.track_key for r in s.track_stats.collect()] == [r.track_key for r in s.fact.filter("event_id = 'e1'").collect()]
+
+
+def test_song_chart_order_and_zero_rows(spark):
+    from playlake.operators import songs
+
+    # Made-up interactions for the test; 'x' has neither plays nor skips.
+    rows = [
+        ("e1", "u", "b", "B", "Art", "play", "2024-01-01T00:00:00Z"),
+        ("e2", "u", "a", "A", "Art", "play", "2024-01-01T00:00:00Z"),
+        ("e3", "u", "a", "A", "Art", "skip", "2024-01-01T00:00:00+03:00"),
+        ("e4", "u", "c", "C", "Art", "play", "2024-01-01T00:00:00"),
+        ("e5", "u", "c", "C", "Art", "play", "2024-01-01T00:00:00"),
+        ("e6", "u", "x", "X", "Art", "save", "2024-01-01T00:00:00"),
+        ("e7", "u", "y", "Y", "Art", "play", "not a time"),
+    ]
+    df = spark.createDataFrame(
+        rows, "event_id string, user_id string, song_id string, song_name string, artist_name string, "
+        "event_type string, timestamp string"
+    )
+    chart = [(r.song_id, r.total_plays, r.total_skips) for r in songs.top_songs(songs.song_events(songs.flat_events(df))).collect()]
+    assert chart == [("c", 2, 0), ("a", 1, 1), ("b", 1, 0), ("x", 0, 0)]
