@@ -95,8 +95,10 @@ def sketches(measures: DataFrame) -> DataFrame:
     Bin b holds values up to ``GROWTH`` to the power b; zero has the null bin. Documents that
     break a fixed rule don't count.
     """
-    each = F.explode(F.create_map(*(x for name, value in _measures().items() for x in (F.lit(name), value.cast("double")))))
-    rows = measures.where(~base_failed()).select("lang", "source", each.alias("measure", "value"))
+    usual = F.create_map(*(x for name, value in _measures().items() for x in (F.lit(name), value.cast("double"))))
+    # No filter: Spark would move it below the columns it reads and compute these again and again.
+    each = F.explode(F.when(~base_failed(), usual))
+    rows = measures.select("lang", "source", each.alias("measure", "value"))
     bins = F.when(F.col("value") > 0, F.ceil(F.log("value") / math.log(GROWTH)))
     return rows.groupBy("lang", "source", "measure", bins.alias("bin")).agg(F.count("*").alias("docs"))
 
@@ -148,4 +150,6 @@ def quality(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs(text, lang, source, ...)`` that the rules keep, as they are."""
     limit = limits(sketches(measured(docs.select("text", "lang", "source"))))
-    return judged(measured(docs), limit).where("kept").select(docs.columns)
+    # A filter doesn't move below a row number that it reads, so each text is measured once.
+    rows = measured(docs).withColumn("_q_row", F.monotonically_increasing_id())
+    return judged(rows, limit).where("kept and _q_row >= 0").select(docs.columns)
