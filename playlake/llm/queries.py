@@ -48,13 +48,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def of(*kinds: str) -> F.Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     kinds = ("email", "ip", "card", "phone")
-    counts = {k: F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long") for k in kinds}
-    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     return found.select(
         "doc_id",
-        *(count.alias(f"n_{kind}") for kind, count in counts.items()),
-        F.sha2(listed(base), 256).alias("base_sha256"),
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
