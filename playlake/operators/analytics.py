@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from playlake.functions.numeric import pct
 from playlake.functions.timeparse import event_time_text, iso_wall_clock
-from playlake.operators.gold import small_dimension
 
 LINEAGE = ["filename", "loaded_at", "file_date"]
 
@@ -70,7 +69,7 @@ def regional_trends(fact: DataFrame, regions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     per_region = (
-        per_listener.join(small_dimension(regions.select("region_key", "region_name")), "region_key")
+        per_listener.join(regions.select("region_key", "region_name"), "region_key")
         .groupBy("date_key", "region_name")
         .agg(F.sum("n").cast("bigint").alias("plays"), F.countDistinct("user_key").alias("listeners"))
     )

@@ -13,6 +13,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake import session
+
+#: Centres that move no further than this have settled.
+TOLERANCE = 1e-12
 FEATURES = ["avg_danceability_preference", "avg_energy_preference", "avg_valence_preference"]
 
 
@@ -30,13 +34,14 @@ def _nearest(centres: list[tuple[float, float, float]]) -> Column:
     return best
 
 
-def taste_clusters(behavior: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def taste_clusters(behavior: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """One row per listener with all three means: ``cluster`` and its centre."""
-    points = behavior.select("user_key", *FEATURES).dropna(subset=FEATURES).persist()
+    session.scratch_root(behavior.sparkSession)
+    points = behavior.select("user_key", *FEATURES).dropna(subset=FEATURES).checkpoint()
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="features").fit(assembled)
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    for _ in range(max_iter):
+    while True:
         means = (
             points.withColumn("cluster", _nearest(centres))
             .groupBy("cluster")
@@ -45,7 +50,8 @@ def taste_clusters(behavior: DataFrame, k: int = 5, seed: int = 7, max_iter: int
             .collect()
         )
         updated = [tuple(float(r[f]) for f in FEATURES) for r in means]
-        if updated == centres:
+        moved = max((abs(a - b) for old, new in zip(centres, updated, strict=True) for a, b in zip(old, new, strict=True)), default=0.0)
+        if moved <= TOLERANCE:
             break
         centres = updated
     assigned = points.withColumn("cluster", _nearest(centres))

@@ -1,9 +1,7 @@
 """Gold tables: daily volume and the artist, track and listener statistics.
 
 Every table aggregates the fact first and joins the (much smaller) dimension rows afterwards.
-Device and region dimensions are broadcast only after their row count is checked
-(``small_dimension``); listener, track and artist dimensions are joined after aggregation and left
-to adaptive execution, which broadcasts a side only once its real size is known.
+The joins are left to adaptive execution, which broadcasts a side only once its real size is known.
 """
 
 from __future__ import annotations
@@ -16,24 +14,10 @@ from playlake.functions.numeric import mean6, pct
 from playlake.operators.dimensions import run_time
 
 
-# Dimensions with at most this many rows are broadcast to the fact side of a join.
-BROADCAST_MAX_ROWS = 100_000
-
-
 def _count_rows():
     return F.count(F.lit(1))
 
 
-def small_dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    Device types and region codes are few, but they come from the data, so their size is
-    measured (one small count) before anything is broadcast; above the bound the join stays a
-    shuffle join.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
-
-
 def _sum_if(cond) -> F.Column:
     """Count of rows meeting ``cond``; NULL (not 0) when none does."""
     return F.sum(F.when(cond, F.lit(1))).cast("bigint")
@@ -45,7 +29,7 @@ def fct_daily_plays(fact: DataFrame, devices: DataFrame, run_at=None) -> DataFra
     One pass over the fact: the device and part-of-day splits are conditional sums rather than
     separate scans and joins. Plays whose device has no category still count in the totals.
     """
-    cats = small_dimension(devices.select("device_key", "device_category"))
+    cats = devices.select("device_key", "device_category")
     plays = fact.join(cats, "device_key", "left")
     cat, tod = F.col("device_category"), F.col("time_of_day")
     daily = plays.groupBy("date_key").agg(
@@ -98,7 +82,7 @@ def daily_device_plays(fact: DataFrame, devices: DataFrame) -> DataFrame:
     """Plays per day and device category; plays without a device are left out."""
     per_device = fact.groupBy("date_key", "device_key").agg(_count_rows().alias("n"))
     return (
-        per_device.join(small_dimension(devices.select("device_key", "device_category")), "device_key")
+        per_device.join(devices.select("device_key", "device_category"), "device_key")
         .groupBy("date_key", "device_category")
         .agg(F.sum("n").cast("bigint").alias("plays"))
     )
@@ -121,7 +105,7 @@ def artist_region_share(fact: DataFrame, regions: DataFrame) -> DataFrame:
         .agg(_count_rows().alias("n"))
     )
     per_region = (
-        per_code.join(small_dimension(regions.select("region_key", "region_name")), "region_key")
+        per_code.join(regions.select("region_key", "region_name"), "region_key")
         .groupBy("artist_key", "region_name")
         .agg(F.sum("n").cast("bigint").alias("plays"))
     )

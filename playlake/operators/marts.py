@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake import session
 from playlake.functions import labels
 from playlake.functions.numeric import pct
 from playlake.operators.dimensions import run_time
@@ -44,7 +44,9 @@ def artist_performance(stats: DataFrame, run_at=None) -> DataFrame:
         "popularity_tier",
         "top_region",
         "top_region_percentage",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    session.scratch_root(stats.sparkSession)
+    active = active.checkpoint()
     ranked = rank_with_gaps(active, "total_plays", "rank_total_plays")
     ranked = rank_with_gaps(ranked, "unique_listeners", "rank_unique_listeners")
     ranked = rank_with_gaps(ranked, "total_plays", "rank_in_genre", within=["genre_category"])

@@ -176,4 +176,9 @@ def quarantine(plays: DataFrame) -> DataFrame:
 
 def staging_rejects(plays: DataFrame) -> DataFrame:
     """Rows staging drops, counted per first reason."""
-    return quarantine(plays).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return count_reasons(quarantine(plays))
+
+
+def count_reasons(quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows, counted per reason."""
+    return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -53,7 +53,10 @@ def stage_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return staging.staging_rejects(_star(spark, root).plays)
+    """Rows that staging drops, counted by reason from the quarantine table that keeps them."""
+    wh = Warehouse.for_input(spark, root, "staging")
+    kept = wh.publish(staging.quarantine(_star(spark, root).plays), "staging_quarantine")
+    return staging.count_reasons(kept)
 
 
 # --- dimensions and fact ---------------------------------------------------------------------
@@ -84,9 +87,12 @@ def dim_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_plays(spark: SparkSession, root: str) -> DataFrame:
-    # A single pass over staged plays: nothing to share, so staging is not cached here.
+    """The play fact, written with one folder for each event date."""
     s = _star(spark, root)
-    return facts.fact_plays(staging.stage_plays(s.plays), s.as_of)
+    fact = facts.fact_plays(staging.stage_plays(s.plays), s.as_of)
+    path = Warehouse.for_input(spark, root, "star").path("fact_plays")
+    facts.write_fact(fact, path)
+    return spark.read.parquet(path).select(fact.columns)
 
 
 # --- gold and marts --------------------------------------------------------------------------

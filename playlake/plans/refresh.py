@@ -4,8 +4,9 @@ One run, as of a logical time ``as_of`` (after the last load):
 
 1. stage the landed plays and publish them once; every model below reads the written table;
 2. rebuild the six dimensions;
-3. load the fact incrementally (10-minute lookback behind the high-water mark, upsert on
-   ``play_key``, only touched date partitions rewritten);
+3. load the fact incrementally (everything from ten minutes behind the high-water mark on, and all
+   events with a copy landed since the last run, however late; upsert on ``play_key``, only
+   touched date partitions rewritten);
 4. rebuild the four gold tables and both marts from the written fact and dimensions;
 5. run the fifteen declared data tests and write the audit row for the run.
 
@@ -25,6 +26,14 @@ from playlake.sources.warehouse import Warehouse
 JOB_NAME = "playlake_refresh"
 
 
+def landed_since_last_run(plays: DataFrame, wh: Warehouse) -> DataFrame:
+    """Landed rows that the last audited run can't have seen (all of them on a first run)."""
+    if not wh.exists("refresh_audit"):
+        return plays
+    last = wh.read("refresh_audit").agg(F.max("execution_date").cast("timestamp_ntz").alias("last_run"))
+    return plays.join(F.broadcast(last), F.col("last_run").isNull() | (F.col("loaded_at") >= F.col("last_run")))
+
+
 def refresh_lake_to_gold(plays: DataFrame, wh: Warehouse, as_of) -> DataFrame:
     """Run the refresh into ``wh`` and return the audit row it wrote."""
     spark = plays.sparkSession
@@ -43,7 +52,7 @@ def refresh_lake_to_gold(plays: DataFrame, wh: Warehouse, as_of) -> DataFrame:
         d = {name: wh.publish(df, name) for name, df in dims.items()}
 
         store = FactStore(spark, wh.path("fact_plays"), wh.path("_scratch"))
-        incremental_load(store, staged, as_of)
+        incremental_load(store, staged, as_of, landed=landed_since_last_run(plays, wh))
         fact = store.read()
 
         daily = wh.publish(gold.fct_daily_plays(fact, d["dim_devices"], as_of), "fct_daily_plays")

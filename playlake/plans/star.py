@@ -7,9 +7,9 @@ query reading several models shares one staging subplan (Spark reuses its shuffl
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +39,21 @@ class Star:
     def from_folder(cls, spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> "Star":
         session.configure(spark)
         if as_of is None:
-            as_of = latest_load(read_table(spark, root, "plays", spread=False))
+            as_of = latest_load(read_table(spark, root, "plays"))
         return cls(read_table(spark, root, "plays"), as_of)
 
     @cached_property
     def staged(self) -> DataFrame:
-        """Staged plays, materialised once: every model of this star reads the same rows."""
+        """Staged plays, written once: every model of this star reads the same rows.
+
+        The table is this star's own, so a later star in the same session sees newer files.
+        """
         if self._staged is not None:
             return self._staged
-        return staging.stage_plays(self.plays).persist(StorageLevel.MEMORY_AND_DISK)
+        spark = self.plays.sparkSession
+        path = f"{session.scratch_root(spark)}/staged-{uuid.uuid4().hex}"
+        staging.stage_plays(self.plays).write.parquet(path)
+        return spark.read.parquet(path)
 
     @cached_property
     def artists(self) -> DataFrame:

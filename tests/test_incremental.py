@@ -1,11 +1,15 @@
 """Incremental loads: strict high-water mark, lookback upsert, idempotent reruns, backfill laws."""
 
 import datetime as dt
+import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from playlake.operators import facts, staging
-from playlake.plans import incremental
+from playlake.plans import incremental, jobs, refresh
+from playlake.sources.warehouse import Warehouse
 from tests.test_star import PLAY_SCHEMA, play
 
 
@@ -71,3 +75,59 @@ def test_backfill_laws(spark, tmp_folder):
     assert store.read().join(everything, "play_key", "left_anti").count() == 0
     incremental.backfill_by_day(plays.filter(F.col("file_date") > F.lit(dt.date(2024, 1, 4))), store)
     assert store.read().count() == 3
+
+
+def test_unreadable_fact_stops_the_load(spark, tmp_folder, monkeypatch):
+    store = incremental.FactStore(spark, tmp_folder + "/fact", tmp_folder + "/scratch")
+    rows = [play(f"e{i}", "u", "t", 1, "mobile", "2024-01-01T10:00:00") for i in range(5)]
+    store.replace(facts.fact_plays(staging.stage_plays(_plays(spark, rows)), None))
+    new = facts.fact_plays(staging.stage_plays(_plays(spark, [play("n", "u", "t", 1, "mobile", "2024-01-02T10:00:00")])), None)
+
+    def fails(path):
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark.read), "parquet", lambda self, path: fails(path))
+        with pytest.raises(OSError):
+            store.upsert(new)
+    assert store.read().count() == 5
+
+
+def test_refresh_loads_plays_that_land_a_day_late(spark, tmp_folder):
+    day = lambda d: dt.datetime(2024, 1, d, 12)
+    first = [
+        play("e1", "u", "t", 1, "mobile", "2024-01-01T10:00:00", loaded=day(1)),
+        play("e2", "u", "t", 1, "mobile", "2024-01-03T10:00:00", loaded=day(3)),
+    ]
+    late = [play("e3", "u", "t", 1, "mobile", "2024-01-02T10:00:00", loaded=day(4))]
+    wh, full = Warehouse(spark, tmp_folder + "/wh"), Warehouse(spark, tmp_folder + "/full")
+    refresh.refresh_lake_to_gold(_plays(spark, first), wh, day(3))
+    refresh.refresh_lake_to_gold(_plays(spark, first + late), wh, day(4))
+    refresh.refresh_lake_to_gold(_plays(spark, first + late), full, day(4))
+    for table in ("fact_plays", "fct_daily_plays", "dim_artist_stats"):
+        a, b = (w.read(table).drop("created_at", "calculated_at", "updated_at") for w in (wh, full))
+        assert a.exceptAll(b.select(a.columns)).count() == 0 and a.count() == b.count(), table
+
+
+def test_expired_lock_is_taken_over(spark, tmp_folder):
+    path = tmp_folder + "/lock"
+    incremental.RunLock(spark, path).__enter__()
+    with pytest.raises(RuntimeError):
+        incremental.RunLock(spark, path).__enter__()
+    os.utime(path, (0, 0))
+    with incremental.RunLock(spark, path):
+        assert os.path.exists(path)
+    assert not os.path.exists(path)
+
+
+def test_next_job_counts_a_file_landed_from_outside(spark, tmp_folder):
+    def land(name, event):
+        _plays(spark, [play(event, "u", "t", 1, "mobile", "2024-01-01T10:00:00")]).coalesce(1).write.parquet(tmp_folder + "/" + name)
+        part = next(f for f in os.listdir(tmp_folder + "/" + name) if f.startswith("part-"))
+        os.makedirs(tmp_folder + "/plays.parquet", exist_ok=True)
+        shutil.copy(f"{tmp_folder}/{name}/{part}", f"{tmp_folder}/plays.parquet/{name}.parquet")
+
+    land("one", "e1")
+    assert jobs.fct_daily_plays(spark, tmp_folder).agg(F.sum("total_plays")).first()[0] == 1
+    land("two", "e2")
+    assert jobs.fct_daily_plays(spark, tmp_folder).agg(F.sum("total_plays")).first()[0] == 2

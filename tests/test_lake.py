@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.sources import lake
+from playlake.sources import broker, lake
 from playlake.sources.tables import read_table
 from playlake.sources.warehouse import Warehouse
 from tests.frames import diff_rows
@@ -103,3 +103,27 @@ def test_lake_inventory_prefix_and_sample(spark, small_dir):
     assert row.first_files == keys[:10]
     empty = lake.lake_inventory(objects, "nothing-here/").first()
     assert (empty.file_count, empty.total_bytes, empty.total_mib, empty.first_files) == (0, 0, 0.0, [])
+
+
+def test_text_after_a_json_value_is_not_json(spark):
+    # Made-up values: each is one JSON value, or has something after it.
+    good = ['{"a":1}', "[1,2]", " 3 ", '"x"', "null"]
+    bad = ['{"a":1} junk', "[1] [2]", "1,2", "1]", '1,"w":2', "[1]],[[2]", '{"a":1,"a":2}', ""]
+    rows = spark.createDataFrame([(t, True) for t in good] + [(t, False) for t in bad], "t string, ok boolean")
+    assert [r.t for r in rows.where(broker.is_json(F.col("t")) != F.col("ok")).collect()] == []
+
+
+def test_arrays_with_a_tail_abort_the_load_and_names_are_decoded(spark, tmp_folder):
+    from playlake.sources.warehouse import Warehouse
+
+    root = tmp_folder + "/in"
+    os.makedirs(root)
+    with open(root + "/a b+c.json", "w") as f:
+        f.write('[{"event_id": "e1"}, {"event_id": "e2"}]')
+    rows = lake.scan_json_arrays(spark, root).collect()
+    assert sorted((r.filename, r.position, r.event_id) for r in rows) == [("a b+c.json", 0, "e1"), ("a b+c.json", 1, "e2")]
+    with open(root + "/bad.json", "w") as f:
+        f.write('[{"event_id": "e3"}] [1]')
+    wh = Warehouse(spark, tmp_folder + "/wh")
+    with pytest.raises(Exception, match="not a JSON array"):
+        lake.append_bronze(spark, wh, root, "*.json", "2024-04-01 00:00:00")
