@@ -147,8 +147,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = read_files(spark, path, "tokens")
     dictionary = bytes(skippable_content(memoryview(read_files(spark, path, "dictionary").first()["content"])))
     docs = files.mapInArrow(_Documents(dictionary), _Documents.schema)
-    # One row for each file, so the window over all of them stays small.
+    # One row of two numbers for each file, so the window and the broadcast stay small. A shuffle
+    # would carry all ids.
     totals = files.mapInArrow(_totals, "file long, tokens long").alias("a")
     starts = F.expr("coalesce(sum(tokens) over (order by file rows between unbounded preceding and 1 preceding), 0)")
     starts = totals.select("file", starts.alias("file_start"))
-    return docs.join(starts, "file").select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return docs.join(F.broadcast(starts), "file").select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids")
