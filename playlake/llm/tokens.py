@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 KNOWN_WORDS = 1_000_000
 #: Texts are encoded together until they reach this many characters.
 CHUNK_CHARS = 1 << 22
+MARKS = (",", ".")
 #: New words are encoded in texts of so many.
 JOINED_WORDS = 200
 
@@ -43,6 +44,10 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self._forget()
+        # What the tokenizer makes of a sample tells whether these short cuts hold for it.
+        ids = {text: self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("Word", "word", "word.", ".", "word,", ",")}
+        self.folds_case = ids["Word"] == ids["word"]
+        self.splits_marks = all(ids[f"word{mark}"] == ids["word"] + ids[mark] for mark in MARKS)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """An array of unsigned 32-bit ids for each text; null counts as empty."""
@@ -56,6 +61,9 @@ class Encoder:
             first = last
 
     def _encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        # Case doesn't matter to the ids, but for markup that names special tokens.
+        if self.folds_case and not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
         at = self._look_up(words.dictionary.to_pylist())[words.indices.to_numpy()]
@@ -76,14 +84,27 @@ class Encoder:
         absent = np.flatnonzero(at < 0)
         if len(absent):
             new = [words[i] for i in absent.tolist()]
-            at[absent] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(new, at[absent].tolist(), strict=True))
-            ids, lengths = self._encode_words(new)
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths, dtype=np.int32) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, ids])
+            # A comma or full stop after a letter is a token of its own, so the word before it will do.
+            marked = [word for word in new if word[-1:] in MARKS and word[-2:-1].isalpha()] if self.splits_marks else []
+            stems = [word[:-1] for word in marked]
+            plain = dict.fromkeys(chain(set(new).difference(marked), stems, MARKS if marked else ()))
+            plain = [word for word in plain if word not in self.known]
+            self._learn(plain, *self._encode_words(plain))
+            if marked:
+                parts = np.array([(self.known[stem], self.known[word[-1]]) for stem, word in zip(stems, marked, strict=True)])
+                lengths = self.lengths[parts]
+                ends = np.cumsum(lengths, dtype=np.int32)
+                places = np.repeat(self.starts[parts.ravel()] - ends + lengths.ravel(), lengths.ravel())
+                self._learn(marked, self.ids[places + np.arange(ends[-1], dtype=np.int32)], lengths.sum(axis=1, dtype=np.int32))
+            at[absent] = np.fromiter(map(self.known.__getitem__, new), np.int32, len(new))
         return at
 
+    def _learn(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths, dtype=np.int32) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids])
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in turn, and the number of each word's. Joined words encode faster."""
         joined = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
@@ -94,7 +115,7 @@ class Encoder:
             starts = np.fromiter((start for start, _ in text.offsets), np.int32, len(text))
             counts.append(np.bincount(np.searchsorted(ends, starts, side="right"), minlength=len(some)))
         ids = np.fromiter(chain.from_iterable(text.ids for text in found), np.uint32)
-        return ids, np.concatenate(counts).astype(np.int32)
+        return ids, np.concatenate([np.empty(0), *counts]).astype(np.int32)
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
