@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,31 +26,37 @@ class _Pieces:
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
     def __init__(self, vocabulary: str, end_id: int, longest: int):
-        self.vocabulary, self.end_id, self.longest = vocabulary, end_id, longest
+        self.vocabulary, self.end, self.longest = vocabulary, np.array([end_id], np.uint32), longest
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(self.vocabulary)
         for batch in batches:
-            rows, size = [], 0
-            ids_of = tokens.encode(batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), ids_of, strict=True):
-                data = np.append(ids, np.uint32(self.end_id)).astype("<u4").tobytes()
-                start = 0
-                for length in piece_lengths(len(ids) + 1, self.longest):
-                    rows.append((doc_id, start, length, len(ids) + 1, data[4 * start : 4 * (start + length)]))
-                    start += length
-                size += start
-                if size > BATCH_IDS:
-                    yield self._batch(rows)
-                    rows, size = [], 0
-            if rows:
-                yield self._batch(rows)
-
-    @staticmethod
-    def _batch(rows: list[tuple]) -> pa.RecordBatch:
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        names = ("doc_id", "start", "length", "doc_tokens", "ids")
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+            doc_ids, first, size, held = batch.column("doc_id"), 0, 0, []
+            for at, ids in enumerate(tokens.encode(batch.column("text")), 1):
+                held += [ids, self.end]
+                size += len(ids) + 1
+                if size > BATCH_IDS or at == batch.num_rows:
+                    yield self._pieces(doc_ids.slice(first, at - first), held)
+                    first, size, held = at, 0, []
+
+    def _pieces(self, doc_ids: pa.Array, held: list[np.ndarray]) -> pa.RecordBatch:
+        """The documents whose ids and end ids are ``held`` in turn, cut into pieces in place."""
+        tokens = np.fromiter(map(len, held[::2]), np.int64, len(doc_ids)) + 1
+        lengths = [piece_lengths(n, self.longest) for n in tokens.tolist()]
+        doc = np.repeat(np.arange(len(doc_ids)), [len(some) for some in lengths])
+        length = np.fromiter(chain.from_iterable(lengths), np.int64, len(doc))
+        ends = np.cumsum(length)
+        offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
+        ids = np.concatenate(held).astype("<u4")
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids.take(pa.array(doc)),
+                "start": ends - length - (np.cumsum(tokens) - tokens)[doc],
+                "length": length,
+                "doc_tokens": tokens[doc],
+                "ids": pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
+            }
+        )
 
 
 def pack(docs: DataFrame, vocabulary: str, end_id: int, longest: int = 2048) -> DataFrame:
