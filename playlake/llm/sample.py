@@ -14,5 +14,10 @@ def sample_rows(table: DataFrame, key: Column, rows: int, longest: int) -> list[
     """
     text = F.col(table.columns[-1])
     usable = table.where((F.length(text) > 0) & (F.length(text) <= longest))
-    ordered = usable.withColumn("_rank", F.xxhash64(key)).orderBy("_rank", *table.columns).limit(rows)
+    # Each task sends its own smallest hashes to the driver, so most rows are left out before.
+    total = table.count()
+    share = min(1.0, 4 * rows / total) if total else 1.0
+    ranked = usable.withColumn("_rank", F.xxhash64(key))
+    ranked = ranked.where(F.col("_rank") <= F.lit(int((share - 0.5) * (2**64 - 2**12))))
+    ordered = ranked.orderBy("_rank", *table.columns).limit(rows)
     return [tuple(row) for row in ordered.select(table.columns).collect()]

@@ -32,6 +32,8 @@ from playlake.llm.tokens import encoder
 #: The dictionary is trained on so many documents of at most so many characters.
 DICTIONARY_DOCS, DICTIONARY_CHARS = 1500, 4000
 DICTIONARY_BYTES = 64 << 10
+#: Fewer known words than usual, since these tasks also hold compressed files.
+KNOWN_WORDS = 400_000
 _NO_ID = np.iinfo(np.int64).min
 
 
@@ -50,7 +52,7 @@ class _FileOfTask:
         self.vocabulary, self.end_id, self.dictionary = vocabulary, end_id, dictionary
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(self.vocabulary)
+        tokens = encoder(self.vocabulary, KNOWN_WORDS)
         zstd = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(self.dictionary))
         digest = hashlib.sha256(self.dictionary).digest()
         header = skippable(struct.pack("<Q", TaskContext.get().partitionId()) + digest)

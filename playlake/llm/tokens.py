@@ -27,9 +27,9 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> Encoder:
+def encoder(vocabulary: str, known_words: int = KNOWN_WORDS) -> Encoder:
     """The encoder of this Python process, which keeps the words it knows from task to task."""
-    return Encoder(vocabulary)
+    return Encoder(vocabulary, known_words)
 
 
 class Encoder:
@@ -39,10 +39,11 @@ class Encoder:
     so that a text's ids are those of its words in turn.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, known_words: int = KNOWN_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.known_words = known_words
         self._forget()
         # What the tokenizer makes of a sample tells whether these short cuts hold for it.
         ids = {text: self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("Word", "word", "word.", ".", "word,", ",")}
@@ -78,7 +79,7 @@ class Encoder:
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         """Index of each of these different words among the known ones, which grow by the new ones."""
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.known_words:
             self._forget()
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int32, len(words))
         absent = np.flatnonzero(at < 0)
