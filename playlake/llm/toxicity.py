@@ -221,17 +221,18 @@ def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
 def train(docs: DataFrame, labels: DataFrame, usable: Column) -> Field:
     """Fit a field on rows of ``labels(doc_id, toxic)`` where ``usable`` holds, and their texts.
 
-    Null labels and texts are passed over.
+    Null labels and texts are passed over. Of a doc_id with several labels or texts, the highest
+    label and the first text in order count.
     """
-    rows = labels.where(usable & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    rows = docs.select("doc_id", "text").join(rows, "doc_id").where(F.length("text").between(1, TRAINING_CHARS))
-    texts, marks = [], []
-    for toxic in (0, 1):
-        one = rows.where(F.col("toxic") == toxic).withColumn("_rank", F.xxhash64("doc_id")).orderBy("_rank", "text")
-        found = [row["text"] for row in one.limit(TRAINING_DOCS).select("text").collect()]
-        texts += found
-        marks += [bool(toxic)] * len(found)
-    return fit(texts, marks)
+    rows = labels.where(usable & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    by_hash = rows.withColumn("_rank", F.xxhash64("doc_id")).orderBy("_rank")
+    classes = (by_hash.where(which).limit(TRAINING_DOCS) for which in ("toxic = 1", "toxic = 0"))
+    chosen = next(classes).unionByName(next(classes)).select("doc_id", "toxic")
+    # At most twice TRAINING_DOCS ids, so the texts needn't be shuffled to find theirs.
+    found = docs.select("doc_id", "text").where(F.length("text").between(1, TRAINING_CHARS))
+    found = found.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    sample = found.orderBy("doc_id").collect()
+    return fit([row["text"] for row in sample], [row["toxic"] == 1 for row in sample])
 
 
 def toxicity(docs: DataFrame, field: Field) -> DataFrame:
