@@ -5,12 +5,13 @@ transpose holds the number of shingles that each pair of documents shares. Only
 product that can hold a link is computed:
 
 * Equal sets are one row of the matrix.
-* In one common order of all shingles, rare ones first, two linked sets share a shingle among
-  the first fifth of each. Only those entries are multiplied.
+* In one common order of all shingles, rare ones first, two linked sets share a shingle near the
+  start of both: so early that all they must share still fits behind it. Only those entries are
+  multiplied.
 * Counts are added up per pair, and a pair goes when its count plus all that may follow stays
   below the overlap that the two sizes need.
-* Large blocks of near copies are joined to one leading set first, and products within a group
-  that is known to be connected are left out, since they can't change the groups.
+* Large blocks of near copies are joined to their most central set first, and products within a
+  group that is known to be connected are left out, since they can't change the groups.
 
 The sets of the pairs that remain are compared in full.
 """
@@ -160,17 +161,26 @@ class _Links:
             yield batch.select(["u", "v"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (u, v) whose count of ``shared`` entries and sizes still allow a link.
+def _entries(entries: DataFrame, side: str, *more: str) -> DataFrame:
+    """The matrix entries as one ``side`` (u or v) of a product."""
+    named = {"set_id": side, "at": f"at_{side}", "n": f"n_{side}"} | {name: f"{name}_{side}" for name in more}
+    return entries.select("shingle", *(F.col(name).alias(new) for name, new in named.items()))
 
-    Of two prefixes, let the one that ends first in the common order be that of x. Whatever both
-    sets share beyond the counted part lies in the rest of x.
+
+def _possible(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of the multiplied entries ``shared`` that may still link.
+
+    Two sets of these sizes must share ``least`` shingles. The first one that they share is
+    followed by all others, so it stands early enough in both; entries further back are left
+    out. What a pair shares beyond the counted entries follows the last of them in both sets.
     """
-    for side in "uv":
-        own = {"set_id": side, "n_shingles": f"n_{side}", "rest": f"rest_{side}"}
-        pairs = pairs.join(sizes.select(*own).withColumnsRenamed(own), side)
     least = F.expr(f"({percent} * (n_u + n_v) + {99 + percent}) div {100 + percent}")
-    return pairs.where((F.col("shared") + F.greatest("rest_u", "rest_v") >= least) & (F.least("n_u", "n_v") >= least))
+    early = shared.where((F.col("at_u") <= F.col("n_u") - least) & (F.col("at_v") <= F.col("n_v") - least))
+    counts = early.groupBy("u", "v", "n_u", "n_v").agg(
+        F.count("*").alias("counted"), F.max("at_u").alias("at_u"), F.max("at_v").alias("at_v")
+    )
+    later = F.least(F.expr("n_u - at_u - 1"), F.expr("n_v - at_v - 1"))
+    return counts.where(F.col("counted") + later >= least).select("u", "v")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -202,33 +212,33 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     prefixes = docs.mapInArrow(_Prefixes(frequent, percent), f"doc_id long, {_Prefixes.schema}").checkpoint()
 
     members = prefixes.where("doc_id is not null and set_id is not null")
-    classes = members.groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"),
-        F.first("n_shingles").alias("n_shingles"),
-        F.first(F.col("n_shingles") - F.size("prefix")).alias("rest"),
-    )
-    classes = classes.checkpoint()
+    classes = members.groupBy("set_id").agg(F.min("doc_id").alias("first_id")).checkpoint()
     entries = (
         members.join(classes.select("set_id", F.col("first_id").alias("doc_id")), ["set_id", "doc_id"])
-        .select("set_id", F.explode("prefix").alias("shingle"))
+        .select("set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
         .withColumn("rows", F.count("*").over(Window.partitionBy("shingle")))
         .where("rows > 1")
         .distinct()
         .checkpoint()
     )
 
-    # Crowded columns, mostly blocks of near copies: compare every set with the smallest one.
-    leaders = entries.where(F.col("rows") > LEADER_ROWS).groupBy("shingle").agg(F.min("set_id").alias("u"))
-    led = entries.join(leaders.checkpoint(), "shingle").where("set_id != u").groupBy("u", F.col("set_id").alias("v"))
-    near = _verified(_possible(led.agg(F.count("*").alias("shared")), classes, percent), docs, classes, percent)
+    # Crowded columns, mostly blocks of near copies: compare every set with the most central one,
+    # which has the fewest shingles of its own.
+    crowded = entries.where(F.col("rows") > LEADER_ROWS)
+    weights = crowded.groupBy("set_id").agg(F.sum("rows").alias("weight"))
+    central = F.max(F.struct("weight", "set_id", "at", "n")).alias("leader")
+    leaders = crowded.join(weights, "set_id").groupBy("shingle").agg(central).select("shingle", "leader.*")
+    led = _entries(leaders.checkpoint(), "u").join(_entries(crowded, "v"), "shingle").where("u != v")
+    near = _verified(_possible(led, percent), docs, classes, percent)
     known = components(near).select(F.col("node").alias("set_id"), "component")
 
-    # The product of all sets that aren't yet known to be connected.
+    # The product of all sets that aren't yet known to be connected, smaller ones on the left.
     labelled = entries.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     labelled = labelled.checkpoint()
-    u, v = (labelled.select("shingle", F.col("set_id").alias(s), F.col("component").alias(f"of_{s}")) for s in "uv")
-    product = u.join(v, "shingle").where("u < v and of_u != of_v").groupBy("u", "v").agg(F.count("*").alias("shared"))
-    rest = _verified(_possible(product, classes, percent), docs, classes, percent)
+    early = labelled.where(f"at <= n - ({2 * percent} * n + {99 + percent}) div {100 + percent}")
+    product = _entries(early, "u", "component").join(_entries(labelled, "v", "component"), "shingle")
+    product = product.where("(n_u < n_v or n_u = n_v and u < v) and component_u != component_v")
+    rest = _verified(_possible(product, percent), docs, classes, percent)
 
     groups = components(near.unionByName(rest)).withColumnRenamed("node", "set_id")
     named = groups.join(classes, "set_id").select("set_id", "component", "first_id")
