@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.llm.tokens import encoder
+from playlake.session import scratch_root
 
 #: Suffix sums are taken within blocks of so many lengths, then over the blocks.
 BLOCK = 4096
@@ -45,6 +46,9 @@ def token_counts(histogram: DataFrame) -> DataFrame:
     For a limit between two lengths, L the next one above: ``truncated_tokens`` of L less
     ``docs_at_least`` of L for each token that L exceeds the limit by.
     """
+    # Both the blocks' sums and their rows need the histogram, which takes a pass over all texts.
+    scratch_root(histogram.sparkSession)
+    histogram = histogram.checkpoint()
     block = F.floor(F.col("n_tokens") / BLOCK).alias("block")
     rows = histogram.select("*", block, (F.col("n_tokens") * F.col("n_docs")).alias("n"))
     sums = rows.groupBy("block").agg(F.sum("n_docs").alias("block_docs"), F.sum("n").alias("block_n"))
