@@ -66,7 +66,7 @@ class Kind:
     context: tuple[str, ...] = field(default=())
 
 
-_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 #: In the order in which spans are listed.
 KINDS = (

@@ -96,13 +96,15 @@ def test_personal_data_matches_plain_patterns(spark):
         "",
         "1" * 50_000,
         "a@" * 20_000,
+        "10.0.0.1, 0.0.0.0 192.168.000.010 256.0.0.1",
     ]
     found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id")
     spans = [[(s.kind, s.start, s.end) for s in r.spans] for r in found.collect()]
     assert spans[0] == [("email", 0, 5), ("email", 5, 11), ("ip", 16, 23), ("ip", 24, 31)]
     assert spans[1] == [("email", 3, 8), ("card", 29, 48), ("phone", 10, 27)]
     assert spans[2] == [("iban", 0, 27)]
-    assert spans[3:] == [[], [], [], []]
+    assert spans[3:7] == [[], [], [], []]
+    assert spans[7] == [("ip", 0, 8), ("ip", 10, 17), ("ip", 18, 33)]
     masked = pii.redacted(spark.createDataFrame([(1, "to x@y.zz, 1.2.3.4"), (2, None)], "doc_id int, text string"))
     assert [r.text for r in masked.orderBy("doc_id").collect()] == ["to [EMAIL], [IP]", None]
 
