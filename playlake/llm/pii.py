@@ -56,7 +56,11 @@ def _count(text: Column, least: int, most: int) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data. ``hint`` is a cheap test that a text with a match passes."""
+    """A kind of personal data. ``hint`` is a cheap test that a text with a match passes.
+
+    With ``step``, ``pattern`` looks ahead at a match, its group 1, but takes only so many characters,
+    so that a match that proves invalid hides none that starts within it.
+    """
 
     name: str
     pattern: str
@@ -64,10 +68,42 @@ class Kind:
     valid: Callable[[Column], Column]
     score: float
     context: tuple[str, ...] = field(default=())
+    step: int = 0
 
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+#: Characters of an IBAN, without spaces, by country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban() -> str:
+    """Accounts of their country's length; of any length up to the end of a word for other countries."""
+    rest = r"[0-9]{2}(?:\x20?[A-Z0-9])"
+    known = [f"(?:{names.replace(' ', '|')}){rest}{{{n - 4}}}" for n, names in IBAN_LENGTHS.items()]
+    other = f"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}{rest}{{11,30}}"
+    return f"(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 #: In the order in which spans are listed.
 KINDS = (
     # [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
@@ -108,11 +144,12 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=({_iban()}))[A-Z]{{2}}",
         "[A-Z]{2}[0-9]{2}[ A-Z0-9]{11}",
         lambda text: mod97(F.replace(text, F.lit(" "), F.lit(""))),
         0.8,
         ("iban", "account", "konto", "cuenta", "compte"),
+        step=2,
     ),
     # Without a checksum, a social security number needs its context.
     Kind(
@@ -131,7 +168,7 @@ def _matches(text: Column, kind: Kind) -> Column:
     pattern = F.lit(kind.pattern)
     both = F.arrays_zip(
         F.transform(F.split(text, kind.pattern), lambda gap: F.length(gap)).alias("gap"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, pattern, F.lit(1 if kind.step else 0)).alias("match"),
     )
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"))
 
@@ -139,7 +176,8 @@ def _matches(text: Column, kind: Kind) -> Column:
         first = state["end"] + item["gap"]
         last = first + F.length(item["match"])
         span = F.struct(first.alias("start"), last.alias("end"), item["match"].alias("match"))
-        return F.struct(last.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        passed = first + kind.step if kind.step else last
+        return F.struct(passed.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     matched = F.filter(both, lambda item: item["match"].isNotNull())
     return F.aggregate(matched, start, add, lambda state: state["spans"])
@@ -163,7 +201,7 @@ def spans_of(text: Column, kind: Kind) -> Column:
 def personal_data(docs: DataFrame) -> DataFrame:
     """``docs(text, ...)`` with ``spans``: array<struct<kind, start, end, score>>, by kind and place.
 
-    Null and empty texts have none. Spans of different kinds may overlap. A column that is named
+    Null and empty texts have none. Spans may overlap. A column that is named
     ``spans`` already is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))

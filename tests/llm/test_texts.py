@@ -109,6 +109,23 @@ def test_personal_data_matches_plain_patterns(spark):
     assert [r.text for r in masked.orderBy("doc_id").collect()] == ["to [EMAIL], [IP]", None]
 
 
+def test_account_numbers_end_by_country(spark):
+    # Made-up texts around the well-known sample IBANs; "XX" is no country.
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    cases = [
+        (f"{british} Please pay", [british]),
+        (f"é🙂 {british} BIC 12345", [british]),
+        (f"{british} {german} 7", [british, german]),
+        (f"LU12 {british}", [british]),
+        ("XX57 1234 5678 9012 345 Please", ["XX57 1234 5678 9012 345"]),
+        (f"{german}0 {british}x", []),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id int, text string")
+    for row in pii.personal_data(rows).collect():
+        assert [row.text[s.start : s.end] for s in row.spans if s.kind == "iban"] == cases[row.doc_id][1]
+    assert "[IBAN] Please pay" in [r.text for r in pii.redacted(rows).collect()]
+
+
 @pytest.fixture(scope="module")
 def encoded(docs):
     from tokenizers import Tokenizer
