@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 #: Spans of kinds that aren't certain by their form alone count from this score on.
 LEAST_SCORE = 0.5
-#: Context words are looked for in so many characters before a span.
+#: Context words are looked for in so many characters on each side of a span.
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
 
@@ -189,7 +189,9 @@ def spans_of(text: Column, kind: Kind) -> Column:
 
     def scored(span: Column) -> Column:
         from_ = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.substring(text, from_ + 1, span["start"] - from_).rlike(words)
+        before = F.substring(text, from_ + 1, span["start"] - from_)
+        after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+        near = before.rlike(words) | after.rlike(words)
         score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), span["start"], span["end"], F.least(score, F.lit(1.0)).alias("score"))
 

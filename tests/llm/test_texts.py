@@ -126,6 +126,13 @@ def test_account_numbers_end_by_country(spark):
     assert "[IBAN] Please pay" in [r.text for r in pii.redacted(rows).collect()]
 
 
+def test_context_counts_on_both_sides(spark):
+    # Made-up numbers in the form of social security numbers.
+    texts = ["123-45-6789 (social security number)", "SSN: 123-45-6789", "part 123-45-6789 is out of stock"]
+    found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id")
+    assert [[(s.kind, s.start, s.end) for s in r.spans] for r in found.collect()] == [[("ssn", 0, 11)], [("ssn", 5, 16)], []]
+
+
 @pytest.fixture(scope="module")
 def encoded(docs):
     from tokenizers import Tokenizer
