@@ -18,6 +18,7 @@ The sets of the pairs that remain are compared in full.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -253,11 +254,20 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` without the rows whose group (see ``similar_groups``) holds a smaller doc_id.
+    """One row of ``docs`` for each group of texts (see ``similar_groups``): the one with the smallest doc_id.
 
-    Of repeated rows with one doc_id, one stays. Rows without a doc_id all stay.
+    Rows count by themselves, so that repeated or missing doc_ids neither join nor protect them;
+    a row without a doc_id stays only where its group has no other. Texts without shingles all stay.
     """
-    extra = similar_groups(docs, percent).where("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    once = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return once.unionByName(kept.where("doc_id is null"))
+    spark = docs.sparkSession
+    # Written, so that every later look at the rows finds the same numbers.
+    path = f"{scratch_root(spark)}/numbered-{uuid.uuid4().hex}"
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    numbered.write.parquet(path)
+    rows = spark.read.schema(numbered.schema).parquet(path)
+
+    groups = similar_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), percent)
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

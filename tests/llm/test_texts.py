@@ -67,6 +67,14 @@ def test_similar_groups_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == sorted(set(group.values()))
 
 
+def test_one_of_each_group_tells_rows_apart(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(30)) for c in "xyz")
+    rows = [(7, one), (5, one), (7, two), (8, three), (8, "alone"), (None, three), (None, "no id"), (None, "no id"), (9, None)]
+    kept = similar.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(5, one), (7, two), (8, three), (8, "alone"), (None, "no id"), (9, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def test_quality_measures_match_brute_force(docs):
     def measures(text):
         words = WORD.findall(text or "")
