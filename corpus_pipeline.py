@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences of at most 2048 tokens without padding."""
+    """Cut the documents into sequences of at most 2048 tokens without padding; ``length`` names the bucket."""
     return packing.pack(docs, vocabulary(VOCABULARY), end_id=1)
 
 

@@ -7,7 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm.tokens import encoder
@@ -76,5 +76,11 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, longest: int = 2048) ->
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write packed sequences as Parquet with one folder for each length."""
+    """Write packed sequences as Parquet with one folder, the bucket, for each length."""
     sequences.write.partitionBy("length").parquet(path)
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The sequences that ``write_buckets`` wrote; a filter on ``length`` reads only its buckets."""
+    schema = f"{_Pieces.schema}, sequence_id long, offset long"
+    return spark.read.schema(schema).parquet(path).select([part.split()[0] for part in schema.split(", ")])

@@ -84,9 +84,11 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces of all documents in sequences of at most 2048 tokens."""
+    """Write the pieces of all documents, at most 2048 tokens each, in buckets of one length; return them as read back."""
+    path = _new_folder(spark, "packed-sequences")
     pieces = packing.pack(_table(spark, folder, "documents"), vocabulary(VOCABULARY), end_id=1, longest=2048)
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    packing.write_buckets(pieces, path)
+    return packing.read_buckets(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.llm import mixing, packing, pii, quality, similar, tokencounts, tokenfiles, toxicity
+from playlake.llm import mixing, packing, pii, quality, queries, similar, tokencounts, tokenfiles, toxicity
 from playlake.llm.tokens import vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -173,6 +173,21 @@ def test_packing_cuts_documents_into_powers_of_two(docs, encoded):
     assert ten == b"".join(i.to_bytes(4, "little") for i in [*dict(rows)[10], 1])
 
 
+def test_packed_sequences_are_kept_in_buckets(spark, docs, encoded, tmp_path, monkeypatch):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "_new_folder", lambda spark, name: str(tmp_path / name))
+    found = queries.packed_sequences(spark, str(tmp_path))
+    pieces = packing.pack(docs, encoded[0], end_id=1).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    assert found.dtypes == pieces.dtypes
+    columns = ["doc_id", "start", "length", "doc_tokens", "ids_crc32"]
+    assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, pieces.select(columns).collect()))
+    lengths = {r.length for r in pieces.collect()}
+    assert {p.name for p in (tmp_path / "packed-sequences").glob("length=*")} == {f"length={n}" for n in lengths}
+    for n in lengths:
+        bucket = spark.read.parquet(str(tmp_path / "packed-sequences" / f"length={n}"))
+        assert {len(r.ids) for r in bucket.collect()} == {4 * n}
+
+
 def test_token_counts_for_every_limit(docs, encoded):
     name, rows = encoded
     lengths = [len(ids) for _, ids in rows]
