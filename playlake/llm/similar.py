@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.graph import components
@@ -162,6 +162,16 @@ class _Links:
             yield batch.select(["u", "v"]).filter(pa.array(kept, pa.bool_()))
 
 
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """Those of ``entries(shingle, ...)`` whose shingle has more than one, with their number as ``rows``.
+
+    Counts are combined before they are shuffled, and joined back, so that Spark can split the
+    entries of a shingle that many sets share.
+    """
+    counts = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1").checkpoint()
+    return entries.join(counts, "shingle")
+
+
 def _entries(entries: DataFrame, side: str, *more: str) -> DataFrame:
     """The matrix entries as one ``side`` (u or v) of a product."""
     named = {"set_id": side, "at": f"at_{side}", "n": f"n_{side}"} | {name: f"{name}_{side}" for name in more}
@@ -214,14 +224,13 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     members = prefixes.where("doc_id is not null and set_id is not null")
     classes = members.groupBy("set_id").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    entries = (
+    sets = (
         members.join(classes.select("set_id", F.col("first_id").alias("doc_id")), ["set_id", "doc_id"])
-        .select("set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
-        .withColumn("rows", F.count("*").over(Window.partitionBy("shingle")))
-        .where("rows > 1")
+        .select("set_id", "doc_id", F.col("n_shingles").cast("int").alias("n"), "prefix")
         .distinct()
         .checkpoint()
     )
+    entries = shared_entries(sets.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))).checkpoint()
 
     # Crowded columns, mostly blocks of near copies: compare every set with the most central one,
     # which has the fewest shingles of its own.

@@ -67,6 +67,29 @@ def test_similar_groups_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == sorted(set(group.values()))
 
 
+def test_hot_shingles_can_be_split(spark):
+    rows = [(1, i) for i in range(20_000)] + [(2, 0), (3, 0), (3, 1)]
+    entries = spark.createDataFrame(rows, "shingle long, set_id long").repartition(8)
+    skewed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    before = {key: spark.conf.get(key) for key in skewed}
+    try:
+        for key, value in skewed.items():
+            spark.conf.set(key, value)
+        found = similar.shared_entries(entries)
+        assert sorted((r.shingle, r.set_id, r.rows) for r in found.collect()) == [
+            *((1, i, 20_000) for i in range(20_000)), (3, 0, 2), (3, 1, 2)
+        ]
+        sizes = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("set_id")).collect()
+        assert max(r.n for r in sizes) < 10_000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_one_of_each_group_tells_rows_apart(spark):
     one, two, three = (" ".join(f"{c}{i}" for i in range(30)) for c in "xyz")
     rows = [(7, one), (5, one), (7, two), (8, three), (8, "alone"), (None, three), (None, "no id"), (None, "no id"), (9, None)]
