@@ -1,4 +1,4 @@
-"""The corpus operators over a folder's ``documents``, ``embeddings``, ``pages`` and ``labels``."""
+"""The corpus operators over a folder's ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import mixing, packing, pii, quality, similar, tokencounts, tokenfiles, topk, toxicity, warc
+from playlake.llm import (
+    collocations,
+    decontamination,
+    mixing,
+    packing,
+    pii,
+    quality,
+    similar,
+    tokencounts,
+    tokenfiles,
+    topk,
+    toxicity,
+    warc,
+    whitening,
+)
 from playlake.llm.tokens import vocabulary
 from playlake.session import scratch_root
 
@@ -101,3 +115,27 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mixture of the sources takes from every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
     return mixing.mix(docs).drop("text", "source")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language in all documents."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=30, top=2000)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first 16 uncorrelated components."""
+    found = whitening.whitened(_table(spark, folder, "embeddings"), most=16)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
