@@ -121,9 +121,9 @@ class _Occurrences:
                     at = keys[before + words.text[: len(prints)][wanted]]
                     held[length].append((prints[wanted], checks[wanted], at))
                     size += len(at)
-            if size >= BLOCK:
-                yield from self._counted(held)
-                size = 0
+                if size >= BLOCK:
+                    yield from self._counted(held)
+                    size = 0
         yield from self._counted(held)
 
     @staticmethod

@@ -16,6 +16,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def orthogonal_columns(factor: np.ndarray, sweeps: int = 60) -> np.ndarray:
 class _Sums:
     """For each task, the sum of its vectors less ``centre``, or of their outer products, by matrix row."""
 
-    schema = "at int, total array<decimal(38,0)>"
+    schema = "at int, high array<long>, low array<long>"
 
     def __init__(self, centre: np.ndarray | None = None):
         self.centre = centre
@@ -99,8 +100,10 @@ class _Sums:
                 own = self._sums(x)
                 total = own if total is None else total + own
         if total is not None:
-            rows = pa.array(total.tolist(), pa.list_(pa.decimal128(38, 0)))
-            yield pa.record_batch({"at": np.arange(len(total), dtype=np.int32), "total": rows})
+            # In two parts, as 64 bits don't hold every sum.
+            halves = {"high": total >> 32, "low": total & 0xFFFFFFFF}
+            lists = {name: pa.array(half.tolist(), pa.list_(pa.int64())) for name, half in halves.items()}
+            yield pa.record_batch({"at": np.arange(len(total), dtype=np.int32)} | lists)
 
     def _sums(self, x: np.ndarray) -> np.ndarray:
         if self.centre is None:
@@ -114,16 +117,20 @@ class _Sums:
         return y.T @ y
 
 
+def _total(parts: DataFrame) -> dict[int, dict[str, np.ndarray]]:
+    """The arrays of each matrix row ``at``, added up over all tasks."""
+
+    def added(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({name: rows[name][:1] if name == "at" else [np.sum(np.stack(rows[name]), axis=0)] for name in rows})
+
+    totals = parts.groupBy("at").applyInPandas(added, parts.schema).collect()  # as many rows as the matrix has
+    return {row["at"]: {name: np.array(row[name]) for name in parts.columns[1:]} for row in totals}
+
+
 def _added(vectors: DataFrame, centre: np.ndarray | None = None) -> np.ndarray:
     """The tasks' sums added up, as a matrix of Python integers."""
-    parts = vectors.select("x").mapInArrow(_Sums(centre), _Sums.schema)
-    cells = parts.select("at", F.posexplode("total").alias("column", "part"))
-    rows = cells.groupBy("at", "column").agg(F.sum("part").alias("part")).collect()  # one for each cell of the matrix
-    side = 1 + max((row["column"] for row in rows), default=-1)
-    matrix = np.zeros((len(rows) // side if side else 0, side), dtype=object)
-    for row in rows:
-        matrix[row["at"], row["column"]] = int(row["part"])
-    return matrix
+    totals = _total(vectors.select("x").mapInArrow(_Sums(centre), _Sums.schema))
+    return np.array([(halves["high"].astype(object) << 32) + halves["low"] for _, halves in sorted(totals.items())], dtype=object)
 
 
 class Whitening(NamedTuple):
@@ -233,11 +240,8 @@ def identity_error(vectors: DataFrame, fitted: Whitening) -> float:
     k = len(fitted.variances)
     if not k:
         return 0.0
-    parts = vectors.select("x").mapInArrow(_Correlations(fitted), _Correlations.schema)
-    cells = parts.select("at", F.posexplode("total").alias("column", "part"))
-    matrix = np.zeros((k + 1, k))
-    for row in cells.groupBy("at", "column").agg(F.sum("part").alias("part")).collect():
-        matrix[row["at"], row["column"]] = row["part"] / fitted.n
+    totals = _total(vectors.select("x").mapInArrow(_Correlations(fitted), _Correlations.schema))
+    matrix = np.array([totals[at]["total"] for at in range(k + 1)]) / fitted.n
     return float(np.abs(matrix[:k] - np.outer(matrix[k], matrix[k]) - np.eye(k)).max())
 
 
