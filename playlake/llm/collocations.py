@@ -32,7 +32,7 @@ from playlake.session import scratch_root
 LONGEST = 4
 _BLANKS, _BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 #: Sequences are counted in blocks of about so many before they leave a task.
-BLOCK = 1 << 21
+BLOCK, OCCURRENCE_BLOCK = 1 << 21, 1 << 20
 
 
 def _scanned(batch: pa.RecordBatch, *scanners: WordScanner) -> Iterator[tuple]:
@@ -53,6 +53,11 @@ def _prints(words: Words, languages: np.ndarray, length: int) -> np.ndarray:
     return scrambled(hashes ^ languages[: len(hashes)])
 
 
+def _checks(words: Words, languages: np.ndarray, length: int) -> np.ndarray:
+    """The upper half of a second fingerprint, which with the first makes 96 bits."""
+    return (_prints(words, languages, length) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 class _Frequencies:
     """Counts, by fingerprint, of sequences of these lengths whose parts of ``known_length`` may all be frequent."""
 
@@ -98,7 +103,7 @@ class _Occurrences:
     The sequence of no words counts as occurring at every word, which gives a language's size.
     """
 
-    schema = "print long, check long, length int, n long, text_key long"
+    schema = "print long, check int, length int, n long, text_key long"
 
     def __init__(self, known: IdFilter):
         self.known = known
@@ -113,7 +118,7 @@ class _Occurrences:
             keys = batch.column("text_key").to_numpy()
             for before, languages, (words, others) in _scanned(batch, *scanners):
                 for length in held:
-                    prints, checks = (_prints(w, languages, length) for w in (words, others))
+                    prints, checks = _prints(words, languages, length), _checks(others, languages, length)
                     wanted = np.ones(len(prints), bool)
                     if length:
                         wanted = whole_sequences(words, length)
@@ -121,7 +126,7 @@ class _Occurrences:
                     at = keys[before + words.text[: len(prints)][wanted]]
                     held[length].append((prints[wanted], checks[wanted], at))
                     size += len(at)
-                if size >= BLOCK:
+                if size >= OCCURRENCE_BLOCK:
                     yield from self._counted(held)
                     size = 0
         yield from self._counted(held)
@@ -139,7 +144,7 @@ class _Occurrences:
                 yield pa.record_batch(
                     {
                         "print": unique.view(np.int64),
-                        "check": checks[first].view(np.int64),
+                        "check": checks[first],
                         "length": np.full(len(first), length, np.int32),
                         "n": n.astype(np.int64),
                         "text_key": keys[first],
@@ -156,13 +161,13 @@ def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for before, languages, (words, others) in _scanned(batch, *scanners):
             found = []
             bounds = np.searchsorted(words.text, np.arange(words.text[-1] + 2 if len(words.text) else 0))
-            by_length = [tuple(_prints(w, languages, length) for w in (words, others)) for length in range(LONGEST + 1)]
+            by_length = [(_prints(words, languages, k).view(np.int64), _checks(others, languages, k)) for k in range(LONGEST + 1)]
             for text, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
                 places: list[dict | None] = [None] * (LONGEST + 1)  # by length, when first needed
                 for one in every[before + text].as_py():
                     length = one["length"]
                     if places[length] is None:
-                        prints, checks = (x[a:b].view(np.int64) for x in by_length[length])
+                        prints, checks = (x[a:b] for x in by_length[length])
                         fits = np.ones(len(prints), bool)
                         if length:
                             fits = whole_sequences(words, length)[a:b]

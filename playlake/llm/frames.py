@@ -12,6 +12,9 @@ import struct
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Files are planned for so many characters of text each. Spark reads a file of frames as one value,
+#: which may have 2 GB at most.
+FILE_CHARS = 1 << 27
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
 
 
@@ -28,6 +31,12 @@ def skippable_content(data: memoryview, at: int = 0) -> memoryview:
     return data[at + 8 : at + 8 + size]
 
 
+def file_count(table: DataFrame, column: str, chars: int = FILE_CHARS) -> int:
+    """How many tasks should write ``table``, at least as many as Spark's shuffles have, so that no file grows too large."""
+    total = table.agg(F.sum(F.length(column).cast("long"))).first()[0] or 0
+    return max(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // chars))
+
+
 def write_frames(frames: DataFrame, path: str, suffix: str) -> None:
     """Write the one binary column of ``frames``, in row order, to new files under ``path``."""
     column = F.col(frames.columns[0]).cast("string").alias("value")

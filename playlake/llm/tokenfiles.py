@@ -25,15 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm.frames import SEPARATOR, read_files, skippable, skippable_content, write_frames
+from playlake.llm.frames import SEPARATOR, file_count, read_files, skippable, skippable_content, write_frames
 from playlake.llm.sample import sample_rows
 from playlake.llm.tokens import encoder
 
 #: The dictionary is trained on so many documents of at most so many characters.
 DICTIONARY_DOCS, DICTIONARY_CHARS = 1500, 4000
 DICTIONARY_BYTES = 64 << 10
-#: Fewer known words than usual, since these tasks also hold compressed files.
-KNOWN_WORDS = 400_000
 _NO_ID = np.iinfo(np.int64).min
 
 
@@ -52,7 +50,7 @@ class _FileOfTask:
         self.vocabulary, self.end_id, self.dictionary = vocabulary, end_id, dictionary
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(self.vocabulary, KNOWN_WORDS)
+        tokens = encoder(self.vocabulary)
         zstd = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(self.dictionary))
         digest = hashlib.sha256(self.dictionary).digest()
         header = skippable(struct.pack("<Q", TaskContext.get().partitionId()) + digest)
@@ -87,7 +85,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
     kept = docs.sparkSession.createDataFrame([(bytearray(skippable(dictionary)),)], "frame binary")
     write_frames(kept.coalesce(1), path, "dictionary")
     order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = docs.repartitionByRange(file_count(docs, "text"), *order).sortWithinPartitions(*order)
     write_frames(ordered.mapInArrow(_FileOfTask(vocabulary, end_id, dictionary), "frame binary"), path, "tokens")
 
 

@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words of the most recent texts are kept with their ids, up to so many.
-KNOWN_WORDS = 1_000_000
+#: Words of the most recent texts are kept with their ids, up to about so many bytes.
+KNOWN_BYTES = 48 << 20
+#: A known word takes about so many bytes besides its characters.
+WORD_BYTES = 160
 #: Texts are encoded together until they reach this many characters.
-CHUNK_CHARS = 1 << 22
+CHUNK_CHARS = 1 << 21
 MARKS = (",", ".")
 #: New words are encoded in texts of so many.
 JOINED_WORDS = 200
@@ -27,9 +29,9 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str, known_words: int = KNOWN_WORDS) -> Encoder:
+def encoder(vocabulary: str) -> Encoder:
     """The encoder of this Python process, which keeps the words it knows from task to task."""
-    return Encoder(vocabulary, known_words)
+    return Encoder(vocabulary)
 
 
 class Encoder:
@@ -39,12 +41,12 @@ class Encoder:
     so that a text's ids are those of its words in turn.
     """
 
-    def __init__(self, vocabulary: str, known_words: int = KNOWN_WORDS):
+    def __init__(self, vocabulary: str, known_bytes: int = KNOWN_BYTES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known_words = known_words
-        self._forget()
+        self.known_bytes = known_bytes
+        self.forget()
         # What the tokenizer makes of a sample tells whether these short cuts hold for it.
         ids = {text: self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("Word", "word", "word.", ".", "word,", ",")}
         self.folds_case = ids["Word"] == ids["word"]
@@ -79,14 +81,15 @@ class Encoder:
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         """Index of each of these different words among the known ones, which grow by the new ones."""
-        if len(self.known) > self.known_words:
-            self._forget()
+        if self.size > self.known_bytes:
+            self.forget()
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int32, len(words))
         absent = np.flatnonzero(at < 0)
         if len(absent):
             new = [words[i] for i in absent.tolist()]
             # A comma or full stop after a letter is a token of its own, so the word before it will do.
-            marked = [word for word in new if word[-1:] in MARKS and word[-2:-1].isalpha()] if self.splits_marks else []
+            # Letters beyond ASCII may end in a mark of their own once they are taken apart.
+            marked = [word for word in new if word[-1:] in MARKS and word[-2:-1].isalpha() and word[-2:-1].isascii()] if self.splits_marks else []
             stems = [word[:-1] for word in marked]
             plain = dict.fromkeys(chain(set(new).difference(marked), stems, MARKS if marked else ()))
             plain = [word for word in plain if word not in self.known]
@@ -101,6 +104,7 @@ class Encoder:
         return at
 
     def _learn(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.size += sum(map(len, words)) + WORD_BYTES * len(words)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths, dtype=np.int32) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -118,8 +122,10 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(text.ids for text in found), np.uint32)
         return ids, np.concatenate([np.empty(0), *counts]).astype(np.int32)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory that the known words take."""
         self.known: dict[str, int] = {}
+        self.size = 0
         self.ids = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int32)
         self.lengths = np.empty(0, np.int32)

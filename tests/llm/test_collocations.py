@@ -55,7 +55,7 @@ def test_collocations_equal_counted_phrases(spark, docs, least, top):
 
 
 def test_phrases_that_share_a_fingerprint_stay_apart():
-    prints, checks = np.array([7, 7, 9, 7], np.uint64), np.array([1, 2, 3, 1], np.uint64)
+    prints, checks = np.array([7, 7, 9, 7], np.uint64), np.array([1, 2, 3, 1], np.int32)
     (batch,) = c._Occurrences._counted({1: [(prints, checks, np.array([50, 51, 52, 53]))]})
     found = zip(*(batch.column(name).to_pylist() for name in ("print", "check", "n", "text_key")), strict=True)
     assert sorted(found) == [(7, 1, 2, 50), (7, 2, 1, 51), (9, 3, 1, 52)]
