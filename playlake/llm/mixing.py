@@ -98,13 +98,13 @@ def mixture(docs: DataFrame, **options) -> DataFrame:
     """The documents of a mixture (see ``mix``), each as often as it takes them.
 
     A document at the border of its source's budget ends after the words that the mixture takes.
+    Null and empty texts are never taken. Other columns come back as they are, whatever their names.
     """
-    taken = mix(docs, **options)
-    columns = [c for c in docs.columns if c in taken.columns and c not in ("size", "source_size", "target", "taken")]
+    taken = mix(docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("row")), **options)
     copies = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     rows = taken.select("*", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("_mix_copy", "_mix_none"))
     words = F.col("taken") - F.col("_mix_copy") * F.col("size")
     first_words = F.expr(f"regexp_extract(text, concat('^(?:{_BLANK}*+{_WORD}++){{', _mix_words, '}}+'), 0)")
-    rows = rows.withColumn("_mix_words", words)
     text = F.when(words >= F.col("size"), F.col("text")).otherwise(first_words)
-    return rows.withColumn("text", text).select(columns)
+    rows = rows.withColumn("_mix_words", words)
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))

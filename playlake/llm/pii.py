@@ -213,10 +213,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def redacted(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, as in ``[EMAIL]``.
 
-    Where spans overlap, the first one names the place and both go. Null texts stay null.
+    Where spans overlap, the first one names the place and both go. Null texts stay null. Other
+    columns come back as they are, whatever their names.
     """
-    columns = [c for c in docs.columns if c != "spans"]
-    rows = personal_data(docs)
+    rows = personal_data(docs.select("text", F.struct("*").alias("row")))
     by_place = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
@@ -228,4 +228,5 @@ def redacted(docs: DataFrame) -> DataFrame:
         return F.struct(new.alias("text"), F.greatest(state["at"], span["end"]).alias("at"))
 
     rest = F.aggregate(by_place, begin, replace, lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    return rows.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))).select(columns)
+    text = F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))

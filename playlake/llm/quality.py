@@ -9,6 +9,7 @@ logarithmic bins, which merge by adding counts and give quantiles within one per
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,8 +149,14 @@ def quality(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs(text, lang, source, ...)`` that the rules keep, as they are."""
-    limit = limits(sketches(measured(docs.select("text", "lang", "source"))))
-    # A filter doesn't move below a row number that it reads, so each text is measured once.
-    rows = measured(docs).withColumn("_q_row", F.monotonically_increasing_id())
-    return judged(rows, limit).where("kept and _q_row >= 0").select(docs.columns)
+    """The rows of ``docs(text, lang, source, ...)`` that the rules keep, as they are.
+
+    Null and empty texts go. Repeated rows are judged alike. Other columns may have any names.
+    """
+    spark = docs.sparkSession
+    # The rows are written with their measures, since both the limits and the verdict need these.
+    path = f"{scratch_root(spark)}/measured-{uuid.uuid4().hex}"
+    rows = measured(docs.select("text", "lang", "source", F.struct("*").alias("row"))).drop("text")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    return judged(rows, limits(sketches(rows))).where("kept").select("row.*")

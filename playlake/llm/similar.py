@@ -12,6 +12,8 @@ product that can hold a link is computed:
   below the overlap that the two sizes need.
 * Large blocks of near copies are joined to their most central set first, and products within a
   group that is known to be connected are left out, since they can't change the groups.
+* What is left of crowded columns is multiplied block by block, each pair of blocks in one task,
+  which bounds a pair's overlap by short sketches of both sets and lets only possible links out.
 
 The sets of the pairs that remain are compared in full.
 """
@@ -19,10 +21,11 @@ The sets of the pairs that remain are compared in full.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +42,8 @@ FREQUENT_SHINGLES = 1 << 17
 COUNT_BLOCK = 1 << 21
 #: Columns of the incidence matrix with more sets than this get a leading set first.
 LEADER_ROWS = 24
+#: Columns with more sets than this are multiplied in blocks of at most about so many sets.
+BLOCKED_ROWS, BLOCK_ROWS = 200, 4096
 #: Full sets travel in Arrow batches of about so many bytes.
 SET_BATCH_BYTES = 1 << 22
 
@@ -120,6 +125,7 @@ class _FullSets:
     """Sets of the texts whose ids may be wanted, in batches of a few megabytes."""
 
     schema = "set_id long, shingles binary"
+    content = staticmethod(np.ndarray.tobytes)
 
     def __init__(self, wanted: IdFilter):
         self.wanted = wanted
@@ -134,7 +140,7 @@ class _FullSets:
                     ids, sets, size = [], [], 0
                 if len(shingles):
                     ids.append(_fingerprint(shingles))
-                    sets.append(shingles.tobytes())
+                    sets.append(self.content(shingles))
                     size += len(sets[-1])
             yield self._batch(ids, sets)
 
@@ -143,6 +149,93 @@ class _FullSets:
         return pa.record_batch({"set_id": pa.array(ids, pa.int64()), "shingles": pa.array(sets, pa.binary())})
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of some 4 to 8 bits a shingle, whether an odd number of the shingles falls on it.
+
+    The bits in which two sketches differ are at most as many as the shingles that only one of the
+    sets has. A sketch's halves, one laid over the other, are the sketch of half the size.
+    """
+    bits = max(64, 1 << (4 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+class _Sketches(_FullSets):
+    schema = "set_id long, sketch binary"
+    content = staticmethod(sketch)
+
+    @staticmethod
+    def _batch(ids: list[int], sets: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"set_id": pa.array(ids, pa.int64()), "sketch": pa.array(sets, pa.binary())})
+
+
+def _folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    while sketches.shape[1] > words:
+        half = sketches.shape[1] // 2
+        sketches = sketches[:, :half] ^ sketches[:, half:]
+    return sketches
+
+
+def _block_product(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds the pairs (u, v) of a block's ``rare`` sets with its others that may link, by their sketches."""
+
+    def product(rows: pa.Table) -> pa.Table:
+        rare = rows.column("rare").to_numpy()
+        ids, n, at, group = (rows.column(name).to_numpy() for name in ("set_id", "n", "at", "component"))
+        sketches = rows.column("sketch").combine_chunks()
+        sizes = pc.binary_length(sketches).to_numpy()
+        found = []
+        by_size = {}
+        for size in np.unique(sizes[~rare]).tolist():
+            lines = np.flatnonzero(~rare & (sizes == size))
+            kept = b"".join(sketches.take(pa.array(lines)).to_pylist())
+            by_size[size] = lines, np.frombuffer(kept, np.uint64).reshape(len(lines), -1)
+        for line in np.flatnonzero(rare).tolist():
+            own = np.frombuffer(sketches[line].as_buffer(), np.uint64)[None]
+            for size, (lines, others) in by_size.items():
+                total = n[line] + n[lines].astype(np.int64)
+                least = -(-percent * total // (100 + percent))
+                maybe = (at[line] <= n[line] - least) & (at[lines] <= n[lines] - least) & (group[lines] != group[line])
+                if maybe.any():
+                    words = min(size, 8 * own.shape[1]) // 8
+                    differ = np.bitwise_count(_folded(others[maybe], words) ^ _folded(own, words)).sum(axis=1, dtype=np.int64)
+                    found.append((line, lines[maybe][total[maybe] - differ >= 2 * least[maybe]]))
+        u = np.repeat(ids[[line for line, _ in found]], [len(lines) for _, lines in found]) if found else ids[:0]
+        v = ids[np.concatenate([lines for _, lines in found])] if found else ids[:0]
+        return pa.table({"u": np.minimum(u, v), "v": np.maximum(u, v)})
+
+    return product
+
+
+def _blocked_product(entries: DataFrame, docs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of different components in the crowded columns ``entries`` that may link.
+
+    A column's largest component isn't multiplied with itself, so it takes part once for each
+    block of the other sets.
+    """
+    groups = entries.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
+    largest = F.max_by("component", F.struct("sets", "component")).alias("largest")
+    columns = groups.groupBy("shingle").agg(largest, F.sum("sets").alias("all"), (F.sum("sets") - F.max("sets")).alias("others"))
+    columns = columns.where("others > 0").select(
+        "shingle", "largest", *(F.ceil(F.col(name) / BLOCK_ROWS).cast("int").alias(f"{name}_blocks") for name in ("all", "others"))
+    )
+    named = entries.join(columns, "shingle").checkpoint()
+    ends = named.select("set_id").distinct()
+    wanted = IdFilter(ends.join(sizes, "set_id").select("first_id"))
+    sketches = docs.mapInArrow(_Sketches(wanted), _Sketches.schema).join(ends, "set_id", "left_semi").dropDuplicates(["set_id"])
+    named = named.join(sketches, "set_id")
+
+    def dealt(part: DataFrame, rare: bool, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("set_id"), F.col(f"{own}_blocks")).cast("int").alias(own)
+        each = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other)
+        part = part.select("shingle", "set_id", "n", "at", "component", "sketch", F.lit(rare).alias("rare"), block, each)
+        return part.select("shingle", "all", "others", "set_id", "n", "at", "component", "sketch", "rare")
+
+    blocks = dealt(named.where("component != largest"), True, "others", "all").unionByName(dealt(named, False, "all", "others"))
+    product = blocks.groupBy("shingle", "all", "others").applyInArrow(_block_product(percent), "u long, v long")
+    return product.distinct()
+
+
 class _Links:
     """Pairs whose whole sets are similar enough."""
 
@@ -169,7 +262,14 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     entries of a shingle that many sets share.
     """
     counts = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1").checkpoint()
-    return entries.join(counts, "shingle")
+    repeated = IdFilter(counts.select("shingle"))
+
+    def maybe_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(repeated.may_hold(batch.column("shingle")))
+
+    # Most shingles have one entry, which the filter spares the shuffle.
+    return entries.mapInArrow(maybe_shared, entries.schema).join(counts, "shingle")
 
 
 def _entries(entries: DataFrame, side: str, *more: str) -> DataFrame:
@@ -245,10 +345,13 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     # The product of all sets that aren't yet known to be connected, smaller ones on the left.
     labelled = entries.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     labelled = labelled.checkpoint()
+    blocked = F.col("rows") > BLOCKED_ROWS
+    crowded = _blocked_product(labelled.where(blocked), docs, classes, percent)
+    labelled = labelled.where(~blocked)
     early = labelled.where(f"at <= n - ({2 * percent} * n + {99 + percent}) div {100 + percent}")
     product = _entries(early, "u", "component").join(_entries(labelled, "v", "component"), "shingle")
     product = product.where("(n_u < n_v or n_u = n_v and u < v) and component_u != component_v")
-    rest = _verified(_possible(product, percent), docs, classes, percent)
+    rest = _verified(_possible(product, percent).union(crowded).distinct(), docs, classes, percent)
 
     groups = components(near.unionByName(rest)).withColumnRenamed("node", "set_id")
     named = groups.join(classes, "set_id").select("set_id", "component", "first_id")

@@ -4,6 +4,7 @@ import collections
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,25 @@ def test_similar_groups_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == sorted(set(group.values()))
 
 
+def test_crowded_shingles_in_small_blocks(docs, monkeypatch):
+    expected = sorted(map(str, similar.similar_groups(docs).collect()))
+    # No leading sets, so that all pairs of such columns are left to the blocks.
+    for name, value in {"LEADER_ROWS": 10**6, "BLOCKED_ROWS": 2, "BLOCK_ROWS": 7}.items():
+        monkeypatch.setattr(similar, name, value)
+    assert sorted(map(str, similar.similar_groups(docs).collect())) == expected
+
+
+def test_sketches_differ_by_at_most_the_unshared_shingles():
+    rng = np.random.default_rng(1)
+    for n in (1, 7, 90, 700):
+        a = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        b = np.concatenate([a[n // 5 :], rng.integers(0, 1 << 63, n, dtype=np.uint64)])
+        x, y = (np.frombuffer(similar.sketch(s), np.uint64)[None] for s in (a, b))
+        words = min(x.shape[1], y.shape[1])
+        differ = np.bitwise_count(similar._folded(x, words) ^ similar._folded(y, words)).sum()
+        assert differ <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
 def test_hot_shingles_can_be_split(spark):
     rows = [(1, i) for i in range(20_000)] + [(2, 0), (3, 0), (3, 1)]
     entries = spark.createDataFrame(rows, "shingle long, set_id long").repartition(8)
