@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words of the most recent texts are kept with their ids, up to about so many bytes.
-KNOWN_BYTES = 48 << 20
+KNOWN_BYTES = 80 << 20
 #: A known word takes about so many bytes besides its characters.
 WORD_BYTES = 160
 #: Texts are encoded together until they reach this many characters.
@@ -20,6 +20,7 @@ CHUNK_CHARS = 1 << 21
 MARKS = (",", ".")
 #: New words are encoded in texts of so many.
 JOINED_WORDS = 200
+BATCH_TEXTS = 50
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -112,15 +113,18 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in turn, and the number of each word's. Joined words encode faster."""
-        joined = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
-        found = self.tokenizer.encode_batch([" ".join(some) for some in joined], add_special_tokens=False)
-        counts = []
-        for some, text in zip(joined, found, strict=True):
-            ends = np.cumsum(np.fromiter(map(len, some), np.int32, len(some)) + 1)
-            starts = np.fromiter((start for start, _ in text.offsets), np.int32, len(text))
-            counts.append(np.bincount(np.searchsorted(ends, starts, side="right"), minlength=len(some)))
-        ids = np.fromiter(chain.from_iterable(text.ids for text in found), np.uint32)
-        return ids, np.concatenate([np.empty(0), *counts]).astype(np.int32)
+        every, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int32)]
+        # What the library returns takes much more room than the ids, so a few texts at a time.
+        for first in range(0, len(words), JOINED_WORDS * BATCH_TEXTS):
+            some = words[first : first + JOINED_WORDS * BATCH_TEXTS]
+            joined = [some[i : i + JOINED_WORDS] for i in range(0, len(some), JOINED_WORDS)]
+            found = self.tokenizer.encode_batch([" ".join(part) for part in joined], add_special_tokens=False)
+            for part, text in zip(joined, found, strict=True):
+                ends = np.cumsum(np.fromiter(map(len, part), np.int32, len(part)) + 1)
+                starts = np.array(text.offsets, np.int32).reshape(-1, 2)[:, 0]
+                counts.append(np.bincount(np.searchsorted(ends, starts, side="right"), minlength=len(part)).astype(np.int32))
+                every.append(np.array(text.ids, np.uint32))
+        return np.concatenate(every), np.concatenate(counts)
 
     def forget(self) -> None:
         """Free the memory that the known words take."""
