@@ -11,18 +11,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+from playlake.sources.warehouse import path_exists
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -49,9 +41,9 @@ def merge_partitions(
     if not touched:
         updates.unpersist()
         return
-    current = _read(spark, path)
-    if current is not None:
-        current = current.filter(F.col(partition_col).isin(touched))
+    current = None
+    if path_exists(spark, path):
+        current = spark.read.parquet(path).filter(F.col(partition_col).isin(touched))
     stage = f"{scratch.rstrip('/')}/merge-{uuid.uuid4().hex}"
     merge(current, updates).write.parquet(stage)
     updates.unpersist()
@@ -66,18 +58,6 @@ def merge_partitions(
     _delete(spark, stage)
 
 
-def replace_by_key(key: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge rule: batch rows replace current rows with the same key."""
-
-    def merge(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if current is None:
-            return updates
-        updates = updates.select(*current.columns)
-        return current.join(updates.select(*key), key, "left_anti").unionByName(updates)
-
-    return merge
-
-
 def keep_latest(key: str, order: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
     """Merge rule: one row per key, the greatest by ``order`` (then by whole content) among
     current and batch rows."""
