@@ -7,6 +7,7 @@ events without ids or time; every event type is kept.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,3 +127,39 @@ def song_interaction_mix(events: DataFrame) -> DataFrame:
         pct("saves", "plays").alias("save_rate_pct"),
         pct("skips", F.col("plays") + F.col("skips")).alias("skip_rate_pct"),
     )
+
+
+def song_master(staged: DataFrame, events: DataFrame, records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per song over four sources that share no song id, matched by artist and title.
+
+    Names count as equal when they are in composed Unicode form, lower case and without spaces at the
+    ends. Each source is counted by its own spellings first, so that only different ones are composed
+    and shuffled. ``sources`` tells in how many of the four a song occurs.
+    """
+    n = F.count(F.lit(1))
+    parts = {
+        "plays": (staged, "artist_name", "track_name", n),
+        "streams": (events, "artist_name", "song_name", F.count_if(F.col("event_type") == "play")),
+        "serving_plays": (records, "artist_name", "track_name", n),
+        "popularity": (catalog, "artist", "track", F.max("popularity")),
+    }
+    spelled = None
+    for place, (name, (rows, artist, title, measure)) in enumerate(parts.items()):
+        own = rows.groupBy(F.col(artist).alias("artist"), F.col(title).alias("title")).agg(measure.cast("bigint").alias(name))
+        own = own.withColumn("source", F.lit(place))
+        spelled = own if spelled is None else spelled.unionByName(own, allowMissingColumns=True)
+    rows = spelled.withColumns({name: compared_name(F.col(name)) for name in ("artist", "title")})
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("plays", "streams", "serving_plays")]
+    found = rows.where("artist != '' and title != ''").groupBy("artist", "title")
+    return found.agg(*counts, F.max("popularity").cast("int").alias("popularity"), F.count_distinct("source").cast("int").alias("sources"))
+
+
+def compared_name(name: F.Column) -> F.Column:
+    """The form in which names are compared: lower case, trimmed, and composed (NFC) at last, as
+    lower case can bring a letter and its accent together."""
+
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    return composed(F.lower(F.trim(name)))

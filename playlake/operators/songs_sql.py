@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from playlake.functions.timeparse import ISO_8601_PATTERN
-from playlake.operators.star_sql import iso_wall_clock_sql, pct_sql
+from playlake.operators.star_sql import STAGED_CTE, iso_wall_clock_sql, pct_sql
 
 
 def iso_instant_sql(text: str) -> str:
@@ -84,3 +84,25 @@ counts AS (
 SELECT *, {pct_sql('saves', 'plays')} AS save_rate_pct,
        {pct_sql('skips', 'plays + skips')} AS skip_rate_pct
 FROM counts"""
+
+
+
+def _compared(name: str) -> str:
+    return f"nfc_normalize(lower(trim({name}, ' ')))"
+
+
+SONG_MASTER = f"""
+WITH {STAGED_CTE}, {EVENTS_CTE},
+found AS (
+  SELECT 1 AS source, artist_name AS a, track_name AS t, NULL::INTEGER AS popularity, NULL AS event_type FROM staged
+  UNION ALL SELECT 2, artist_name, song_name, NULL, event_type FROM events
+  UNION ALL SELECT 3, artist_name, track_name, NULL, NULL FROM play_records
+  UNION ALL SELECT 4, artist, track, popularity, NULL FROM track_catalog
+)
+SELECT {_compared('a')} AS artist, {_compared('t')} AS title,
+       count(*) FILTER (source = 1)::BIGINT AS plays,
+       count(*) FILTER (source = 2 AND event_type = 'play')::BIGINT AS streams,
+       count(*) FILTER (source = 3)::BIGINT AS serving_plays,
+       max(popularity) FILTER (source = 4) AS popularity, count(DISTINCT source)::INTEGER AS sources
+FROM found WHERE {_compared('a')} <> '' AND {_compared('t')} <> ''
+GROUP BY 1, 2"""

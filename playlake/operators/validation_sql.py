@@ -96,3 +96,24 @@ FROM (
         FROM play_messages
         WHERE value IS NOT NULL AND {_VALID} AND json_type({_TEXT}) = 'OBJECT')
 )"""
+
+
+MESSAGE_FIELD_REPORT = f"""
+WITH texts AS (
+  SELECT topic, "timestamp", CASE WHEN value IS NOT NULL AND octet_length(value) > 0 AND {_VALID} THEN {_TEXT} END AS t
+  FROM play_messages
+),
+objects AS (
+  SELECT topic, "timestamp", CASE WHEN t IS NOT NULL AND json_type(t) = 'OBJECT' THEN t END AS j FROM texts
+),
+entries AS (
+  SELECT topic, "timestamp", e.key AS field,
+         CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type
+  FROM objects, LATERAL (SELECT unnest(json_keys(j)) AS key, unnest(list_transform(json_keys(j), lambda k: json_type(j, '$."' || k || '"'))) AS type) e
+  WHERE j IS NOT NULL
+  UNION ALL
+  SELECT topic, "timestamp", '', 'invalid' FROM objects WHERE j IS NULL
+)
+SELECT topic, field, json_type, count(*)::BIGINT AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM entries GROUP BY ALL"""

@@ -150,7 +150,7 @@ def _clean_events(spark: SparkSession, root: str) -> DataFrame:
 
 def load_flat_events(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.for_input(spark, root, "flat")
-    loaded = flat_chart.load_flat_events(flat_chart.with_source_file(_interactions(spark, root)), wh)
+    loaded = flat_chart.load_flat_events(_interactions(spark, root), wh)
     return loaded.select(*songs.FLAT_COLUMNS)
 
 
@@ -176,7 +176,13 @@ def song_interaction_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def flat_song_chart(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.for_input(spark, root, "flat")
-    return flat_chart.publish_song_chart(flat_chart.with_source_file(_interactions(spark, root)), wh)
+    return flat_chart.publish_song_chart(_interactions(spark, root), wh)
+
+
+def song_master(spark: SparkSession, root: str) -> DataFrame:
+    """The songs of staged plays, interactions, relational plays and the catalogue, matched by name."""
+    records, catalogue = (read_table(spark, root, name) for name in ("play_records", "track_catalog"))
+    return songs.song_master(_star(spark, root).staged, _clean_events(spark, root), records, catalogue)
 
 
 # --- validation, enrichment and batch profiles -----------------------------------------------
@@ -234,6 +240,11 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     return broker.decode_messages(_messages(spark, root))
 
 
+def message_field_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields and value types producers send on each topic, and since when."""
+    return broker.message_field_report(_messages(spark, root))
+
+
 def validate_presence(spark: SparkSession, root: str) -> DataFrame:
     messages = _messages(spark, root)
     return broker.validate_presence(messages, latest_message_text(messages))

@@ -2,7 +2,8 @@
 
 One run, as of a logical time ``as_of`` (after the last load):
 
-1. stage the landed plays and publish them once; every model below reads the written table;
+1. stage the landed plays and publish them once, as a table and a view; every model below reads the
+   written table;
 2. rebuild the six dimensions;
 3. load the fact incrementally (everything from ten minutes behind the high-water mark on, and all
    events with a copy landed since the last run, however late; upsert on ``play_key``, only
@@ -39,6 +40,7 @@ def refresh_lake_to_gold(plays: DataFrame, wh: Warehouse, as_of) -> DataFrame:
     spark = plays.sparkSession
     with RunLock(spark, wh.path("_refresh.lock")):
         staged = wh.publish(staging.stage_plays(plays), "stage_plays")
+        wh.publish_view("stage_plays")
         wh.publish(staging.quarantine(plays), "staging_quarantine")
 
         dims = {

@@ -58,6 +58,10 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def publish_view(self, name: str, view: str | None = None) -> None:
+        """Offer a published table to SQL users as the view ``view`` (default: the table's name)."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{view or name}` AS SELECT * FROM parquet.`{self.path(name)}`")
+
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:

@@ -46,7 +46,9 @@ def test_upsert_replaces_moves_and_is_idempotent(spark, tmp_folder):
         play("e3", "u", "t", 1000, "mobile", "2024-01-03T11:00:00"),
     ]
     new_fact = facts.fact_plays(staging.stage_plays(_plays(spark, second)), None)
+    untouched = os.listdir(tmp_folder + "/fact/date_key=2024-01-02")
     store.upsert(new_fact)
+    assert os.listdir(tmp_folder + "/fact/date_key=2024-01-02") == untouched
     got = {r.event_id: (r.date_key.isoformat(), r.play_duration_ms) for r in store.read().collect()}
     assert got == {"e1": ("2024-01-03", 5000), "e2": ("2024-01-02", 1000), "e3": ("2024-01-03", 1000)}
     store.upsert(new_fact)
@@ -55,7 +57,9 @@ def test_upsert_replaces_moves_and_is_idempotent(spark, tmp_folder):
 
 
 def test_backfill_laws(spark, tmp_folder):
-    day = lambda d: dt.datetime(2024, 1, d, 12)
+    def day(d):
+        return dt.datetime(2024, 1, d, 12)
+
     rows = [
         play("e1", "u", "t", 1, "mobile", "2024-01-01T10:00:00", loaded=day(1)),
         play("e2", "u", "t", 1, "mobile", "2024-01-02T10:00:00", loaded=day(2)),
@@ -94,7 +98,9 @@ def test_unreadable_fact_stops_the_load(spark, tmp_folder, monkeypatch):
 
 
 def test_refresh_loads_plays_that_land_a_day_late(spark, tmp_folder):
-    day = lambda d: dt.datetime(2024, 1, d, 12)
+    def day(d):
+        return dt.datetime(2024, 1, d, 12)
+
     first = [
         play("e1", "u", "t", 1, "mobile", "2024-01-01T10:00:00", loaded=day(1)),
         play("e2", "u", "t", 1, "mobile", "2024-01-03T10:00:00", loaded=day(3)),

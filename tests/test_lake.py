@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.plans import flat_chart
 from playlake.sources import broker, lake
 from playlake.sources.tables import read_table
 from playlake.sources.warehouse import Warehouse
@@ -127,3 +128,41 @@ def test_arrays_with_a_tail_abort_the_load_and_names_are_decoded(spark, tmp_fold
     wh = Warehouse(spark, tmp_folder + "/wh")
     with pytest.raises(Exception, match="not a JSON array"):
         lake.append_bronze(spark, wh, root, "*.json", "2024-04-01 00:00:00")
+
+
+def _spoiled(path):
+    """Overwrite a file made for the test, keeping its size and time, so that only opening it would tell."""
+    before = os.stat(path)
+    with open(path, "r+b") as file:
+        file.write(b"\0" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_second_load_opens_no_old_file_and_notices_rewritten_ones(spark, tmp_folder):
+    root, wh = os.path.join(tmp_folder, "raw plays"), Warehouse(spark, os.path.join(tmp_folder, "wh"))
+    os.makedirs(root)
+    for name, text in (("a 1.json", '[{"event_id": "1"}]'), ("b.json", '[{"event_id": "2"}, 3]')):
+        with open(os.path.join(root, name), "w") as file:
+            file.write(text)
+    assert lake.append_bronze(spark, wh, root, "*.json", "2024-04-01 00:00:00") == 2
+    _spoiled(os.path.join(root, "a 1.json"))
+    assert lake.append_bronze(spark, wh, root, "*.json", "2024-04-01 01:00:00") == 0
+    with open(os.path.join(root, "b.json"), "w") as file:
+        file.write('[{"event_id": "2b"}]')
+    assert lake.append_bronze(spark, wh, root, "*.json", "2024-04-01 02:00:00") == 1
+    assert sorted(r.filename for r in wh.read("bronze_plays").collect()) == ["a 1.json", "b.json", "b.json", "b.json"]
+
+
+def test_flat_bronze_opens_new_files_only(spark, small_dir, tmp_folder):
+    inbox, wh = os.path.join(tmp_folder, "inbox"), Warehouse(spark, os.path.join(tmp_folder, "wh"))
+    events = read_table(spark, small_dir, "interactions")
+    events.coalesce(1).write.parquet(inbox)
+    n = events.count()
+    assert flat_chart.load_flat_events(spark.read.schema(events.schema).parquet(inbox), wh).count() == n
+    (old,) = (os.path.join(inbox, name) for name in os.listdir(inbox) if name.startswith("part-"))
+    _spoiled(old)
+    for checksum in (name for name in os.listdir(inbox) if name.startswith(".part-")):
+        os.remove(os.path.join(inbox, checksum))
+    events.limit(7).coalesce(1).write.mode("append").parquet(inbox)
+    for _ in range(2):
+        assert flat_chart.load_flat_events(spark.read.schema(events.schema).parquet(inbox), wh).count() == n + 7

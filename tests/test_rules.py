@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from playlake.operators import catalog, quality, validation
+from playlake.operators import catalog, quality, songs, validation
 from playlake.plans.star import Star
 from playlake.sources import broker
 from playlake.streaming import messages
@@ -130,3 +130,34 @@ def test_song_chart_order_and_zero_rows(spark):
     )
     chart = [(r.song_id, r.total_plays, r.total_skips) for r in songs.top_songs(songs.song_events(songs.flat_events(df))).collect()]
     assert chart == [("c", 2, 0), ("a", 1, 1), ("b", 1, 0), ("x", 0, 0)]
+
+
+def test_field_report_tells_types_and_unreadable_records(spark):
+    at = [dt.datetime(2024, 1, d) for d in range(1, 8)]
+    # Made-up messages, some of them broken on purpose.
+    values = ['{"a": 1, "b b": "1"}', '{"a": "1", "b b": null}', '{"a": {"c": 1}, "b b": [true]}', '{"a": 1.5, "t": false}', "{}", '{"a": 1, "a": 2}', "[1]"]
+    rows = [("x", v.encode(), t) for v, t in zip(values, at, strict=True)] + [("x", None, at[0]), ("y", b"", at[0])]
+    report = broker.message_field_report(spark.createDataFrame(rows, "topic string, value binary, timestamp timestamp"))
+    found = {(r.topic, r.field, r.json_type): (r.messages, r.first_seen.day, r.last_seen.day) for r in report.collect()}
+    assert found == {
+        ("x", "a", "number"): (2, 1, 4),
+        ("x", "a", "string"): (1, 2, 2),
+        ("x", "a", "object"): (1, 3, 3),
+        ("x", "b b", "string"): (1, 1, 1),
+        ("x", "b b", "null"): (1, 2, 2),
+        ("x", "b b", "array"): (1, 3, 3),
+        ("x", "t", "boolean"): (1, 4, 4),
+        ("x", "", "invalid"): (3, 1, 7),
+        ("y", "", "invalid"): (1, 1, 1),
+    }
+
+
+def test_song_master_matches_spellings(spark):
+    e = "e\u0301"
+    names = "artist_name string, track_name string"
+    staged = spark.createDataFrame([(f"Beyonc{e} ", "Halo"), ("BEYONC\u00c9", "halo "), ("J\u030c", "x"), ("", "y"), (None, "z")], names)
+    events = spark.createDataFrame([("beyonc\u00e9", "HALO", "skip")], "artist_name string, song_name string, event_type string")
+    records = spark.createDataFrame([("\u01f0", "X")], names)
+    catalogue = spark.createDataFrame([("Beyonc\u00e9", "Halo", None), ("Beyonc\u00e9", "Halo", 7)], "artist string, track string, popularity int")
+    found = {tuple(r) for r in songs.song_master(staged, events, records, catalogue).collect()}
+    assert found == {("beyonc\u00e9", "halo", 2, 0, 0, 7, 3), ("\u01f0", "x", 1, 0, 1, None, 2)}
