@@ -9,7 +9,6 @@ logarithmic bins, which merge by adding counts and give quantiles within one per
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,10 +152,7 @@ def good_documents(docs: DataFrame) -> DataFrame:
 
     Null and empty texts go. Repeated rows are judged alike. Other columns may have any names.
     """
-    spark = docs.sparkSession
-    # The rows are written with their measures, since both the limits and the verdict need these.
-    path = f"{scratch_root(spark)}/measured-{uuid.uuid4().hex}"
-    rows = measured(docs.select("text", "lang", "source", F.struct("*").alias("row"))).drop("text")
-    rows.write.parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
+    scratch_root(docs.sparkSession)
+    # Kept with the rows, since both the limits and the verdict need the measures.
+    rows = measured(docs.select("text", "lang", "source", F.struct("*").alias("row"))).drop("text").checkpoint()
     return judged(rows, limits(sketches(rows))).where("kept").select("row.*")

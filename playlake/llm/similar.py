@@ -20,7 +20,6 @@ The sets of the pairs that remain are compared in full.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -368,18 +367,16 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 def one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each group of texts (see ``similar_groups``): the one with the smallest doc_id.
 
-    Rows count by themselves, so that repeated or missing doc_ids neither join nor protect them;
-    a row without a doc_id stays only where its group has no other. Texts without shingles all stay.
+    Rows are told apart by doc_id and text together, so that repeated or missing doc_ids neither join
+    nor protect different texts; a row without a doc_id stays only where its group has no other.
+    Texts without shingles all stay. Other columns may have any names.
     """
-    spark = docs.sparkSession
-    # Written, so that every later look at the rows finds the same numbers.
-    path = f"{scratch_root(spark)}/numbered-{uuid.uuid4().hex}"
-    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
-    numbered.write.parquet(path)
-    rows = spark.read.schema(numbered.schema).parquet(path)
-
-    groups = similar_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), percent)
-    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")).alias("first")
-    kept = members.groupBy("component_id").agg(first).select("first.number")
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    found = similar_groups(docs.select(key.alias("doc_id"), "text"), percent)
+    groups = found.groupBy(F.col("doc_id").alias("key"), "component_id", "n_shingles").agg(F.count("*").alias("copies"))
+    members = groups.join(docs.select(key, "doc_id").distinct(), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "copies", "n_shingles")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.key", (F.expr("first.copies > 1 and first.n_shingles > 0")).alias("repeated"))
+    rows = docs.select(key, F.struct("*").alias("row")).join(kept.checkpoint(), "key")
+    # Only rows that are repeated with their doc_id need another look.
+    return rows.where("not repeated").unionByName(rows.where("repeated").dropDuplicates(["key"])).select("row.*")
