@@ -81,6 +81,10 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | repeated
 
 
+#: Up to so many limits (of a few numbers each) are sent to every task.
+SMALL_ROWS = 50_000
+
+
 def _measures() -> dict[str, Column]:
     words, chars = F.col("n_words"), F.col("word_chars")
     return {
@@ -153,6 +157,11 @@ def good_documents(docs: DataFrame) -> DataFrame:
     Null and empty texts go. Repeated rows are judged alike. Other columns may have any names.
     """
     scratch_root(docs.sparkSession)
-    # Kept with the rows, since both the limits and the verdict need the measures.
-    rows = measured(docs.select("text", "lang", "source", F.struct("*").alias("row"))).drop("text").checkpoint()
-    return judged(rows, limits(sketches(rows))).where("kept").select("row.*")
+    # Measuring takes a while, but keeping the measures would mean a second copy of all rows on disk.
+    limit = limits(sketches(measured(docs.select("text", "lang", "source")))).checkpoint()
+    if limit.count() <= SMALL_ROWS:
+        limit = F.broadcast(limit)  # which spares the rows a shuffle
+    rows = measured(docs.select("text", "lang", "source", F.struct("*").alias("row"))).drop("text")
+    # A filter doesn't move below a row number that it reads, so each text is measured once here.
+    rows = rows.withColumn("number", F.monotonically_increasing_id())
+    return judged(rows, limit).where("kept and number >= 0").select("row.*")
