@@ -127,3 +127,24 @@ SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS s
        count(DISTINCT track_id)::BIGINT AS distinct_tracks
 FROM numbered GROUP BY user_id, session"""
 
+
+SIMILAR_TRACKS = """
+WITH heard AS (SELECT DISTINCT user_id, track_id FROM listening_history),
+audience AS (SELECT track_id, count(*) AS n FROM heard GROUP BY track_id),
+shared AS (
+  SELECT a.track_id, b.track_id AS similar_track_id, count(*) AS shared_listeners
+  FROM heard a JOIN heard b ON a.user_id = b.user_id AND a.track_id <> b.track_id
+  GROUP BY ALL HAVING count(*) >= 3
+),
+scored AS (
+  SELECT s.*, x.n + y.n - shared_listeners AS either
+  FROM shared s JOIN audience x ON x.track_id = s.track_id JOIN audience y ON y.track_id = s.similar_track_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY track_id
+    ORDER BY (shared_listeners::HUGEINT * 1000000000000000000) // either DESC, similar_track_id
+  )::INTEGER AS rank FROM scored
+)
+SELECT track_id, rank, similar_track_id, shared_listeners, shared_listeners / either AS similarity
+FROM ranked WHERE rank <= 10"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playlake import session
 from playlake.operators import (
     analytics,
+    audiences,
     catalog,
     clustering,
     facts,
@@ -404,6 +405,11 @@ def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sequences.listening_sessions(_star(spark, root).staged)
 
 
+def similar_tracks(spark: SparkSession, root: str) -> DataFrame:
+    session.configure(spark)
+    return audiences.similar_tracks(read_table(spark, root, "listening_history"))
+
+
 def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clustering.taste_clusters(_star(spark, root).user_behavior)
 

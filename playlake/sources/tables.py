@@ -11,6 +11,7 @@ TABLES = (
     "play_records",
     "track_catalog",
     "lake_objects",
+    "listening_history",
 )
 
 

@@ -58,7 +58,7 @@ def merge_partitions(
     _delete(spark, stage)
 
 
-def keep_latest(key: str, order: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+def keep_latest(key: str | list[str], order: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
     """Merge rule: one row per key, the greatest by ``order`` (then by whole content) among
     current and batch rows."""
 

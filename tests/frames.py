@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("plays", "play_messages", "interactions", "play_records", "track_catalog", "lake_objects")
+TABLES = ("plays", "play_messages", "interactions", "play_records", "track_catalog", "lake_objects", "listening_history")
 
 
 def data_dir(scale: str) -> str:

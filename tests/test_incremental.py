@@ -81,6 +81,21 @@ def test_backfill_laws(spark, tmp_folder):
     assert store.read().count() == 3
 
 
+def test_backfill_loads_plays_that_qualify_again(spark, tmp_folder):
+    def row(event, time, day):
+        return play(event, "u", "t", 1, "mobile", f"2024-01-01T{time}:00", loaded=dt.datetime(2024, 1, day, 12))
+
+    rows = [
+        row("e1", "10:00", 1),
+        row("e2", "09:48", 2),  # twelve minutes behind the mark: skipped
+        row("e1", "09:55", 3),  # the newest play is moved back
+        row("e3", "09:50", 4),  # now e2 is seven minutes behind
+    ]
+    store = incremental.FactStore(spark, tmp_folder + "/fact", tmp_folder + "/scratch")
+    incremental.backfill_by_day(_plays(spark, rows), store)
+    assert {r.event_id for r in store.read().collect()} == {"e1", "e2", "e3"}
+
+
 def test_unreadable_fact_stops_the_load(spark, tmp_folder, monkeypatch):
     store = incremental.FactStore(spark, tmp_folder + "/fact", tmp_folder + "/scratch")
     rows = [play(f"e{i}", "u", "t", 1, "mobile", "2024-01-01T10:00:00") for i in range(5)]
