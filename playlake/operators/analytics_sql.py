@@ -148,3 +148,18 @@ ranked AS (
 )
 SELECT track_id, rank, similar_track_id, shared_listeners, shared_listeners / either AS similarity
 FROM ranked WHERE rank <= 10"""
+
+MONTHLY_ROYALTY_SHARES = f"""WITH {STAR},
+earning AS (
+  SELECT date_trunc('month', date_key)::DATE AS month, user_key, artist_key FROM fact
+  WHERE artist_key IS NOT NULL AND play_completion_type IS DISTINCT FROM 'Skip'
+),
+weighed AS (
+  SELECT *, 1.0::DOUBLE / count(*) OVER (PARTITION BY month, user_key) AS weight,
+         count(*) OVER (PARTITION BY month) AS month_plays FROM earning
+),
+months AS (SELECT month, count(DISTINCT user_key) AS month_listeners FROM earning GROUP BY month)
+SELECT month, artist_key, count(*)::BIGINT AS plays, count(DISTINCT user_key)::BIGINT AS listeners,
+       count(*) / any_value(month_plays) AS pro_rata_share,
+       sum(weight) / any_value(month_listeners) AS user_centric_share
+FROM weighed JOIN months USING (month) GROUP BY month, artist_key"""

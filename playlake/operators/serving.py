@@ -130,3 +130,36 @@ def staged_as_records(staged: DataFrame, as_of) -> DataFrame:
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
     """Rows whose key the target lacks (what an insert-if-absent adds)."""
     return rows.join(target.select(key), key, "left_anti")
+
+
+COMPARED = {"user_id": "user_id", "track_id": "track_id", "duration_ms": "duration_ms", "event_timestamp": "played_at"}
+
+
+def compare_with_serving(staged: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per play on either side, with its ``outcome``: matched, different, only_in_lake or
+    only_in_serving.
+
+    ``differing`` names the columns (of staged plays) in which a different play differs; two nulls
+    are equal. ``play_date`` is the lake's date of the play where it has one. Names and devices are
+    worded differently on the two sides, so they aren't compared.
+    """
+    lake = staged.select("event_id", F.struct(*COMPARED).alias("lake"))
+    held = records.select(F.col("id").alias("event_id"), F.struct(*COMPARED.values()).alias("serving"))
+    differs = [F.when(~F.col(f"lake.{a}").eqNullSafe(F.col(f"serving.{b}")), F.lit(a)) for a, b in COMPARED.items()]
+    both = F.col("lake").isNotNull() & F.col("serving").isNotNull()
+    differing = F.when(both, F.array_compact(F.array(*differs)))
+    outcome = (
+        F.when(F.col("serving").isNull(), "only_in_lake")
+        .when(F.col("lake").isNull(), "only_in_serving")
+        .when(F.size("differing") == 0, "matched")
+        .otherwise("different")
+    )
+    time = F.when(F.col("lake").isNotNull(), F.col("lake.event_timestamp")).otherwise(F.col("serving.played_at"))
+    joined = lake.join(held, "event_id", "full_outer").withColumn("differing", differing)
+    return joined.select("event_id", F.to_date(time).alias("play_date"), outcome.alias("outcome"), "differing", "lake", "serving")
+
+
+def count_outcomes(compared: DataFrame) -> DataFrame:
+    """Plays per day and outcome of ``compare_with_serving``, zeros included."""
+    outcomes = ("matched", "different", "only_in_lake", "only_in_serving")
+    return compared.groupBy("play_date").agg(*[F.count_if(F.col("outcome") == o).alias(o) for o in outcomes])

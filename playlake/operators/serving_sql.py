@@ -67,3 +67,17 @@ FROM staged WHERE event_id NOT IN (SELECT id FROM play_records)"""
 CATALOG_CLEAN_EXPORT = """
 SELECT track, artist, coalesce(popularity, 0) AS popularity, coalesce(release_date, '1970-01-01') AS release_date
 FROM (SELECT DISTINCT * FROM track_catalog)"""
+
+RECONCILE_SERVING_PLAYS = f"""WITH {STAR},
+sides AS (
+  SELECT CASE WHEN s.event_id IS NOT NULL THEN s.event_timestamp ELSE r.played_at END::DATE AS play_date,
+         s.event_id IS NOT NULL AS in_lake, r.id IS NOT NULL AS in_serving,
+         s.user_id IS NOT DISTINCT FROM r.user_id AND s.track_id IS NOT DISTINCT FROM r.track_id
+           AND s.duration_ms IS NOT DISTINCT FROM r.duration_ms
+           AND s.event_timestamp IS NOT DISTINCT FROM r.played_at AS same
+  FROM staged s FULL JOIN play_records r ON r.id = s.event_id
+)
+SELECT play_date, count(*) FILTER (in_lake AND in_serving AND same) AS matched,
+       count(*) FILTER (in_lake AND in_serving AND NOT same) AS different,
+       count(*) FILTER (NOT in_serving) AS only_in_lake, count(*) FILTER (NOT in_lake) AS only_in_serving
+FROM sides GROUP BY play_date"""

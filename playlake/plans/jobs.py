@@ -23,6 +23,7 @@ from playlake.operators import (
     facts,
     gold,
     quality,
+    royalties,
     sequences,
     serving,
     songs,
@@ -342,6 +343,17 @@ def serving_insert_new_plays(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("play_records")
 
 
+def reconcile_serving_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, what is missing or different in the lake or the serving table.
+
+    The table ``serving_differences`` keeps every play that isn't the same on both sides, with the
+    names of the columns that differ."""
+    compared = serving.compare_with_serving(_star(spark, root).staged, read_table(spark, root, "play_records"))
+    wh = Warehouse.for_input(spark, root, "serving")
+    wh.publish(compared.where("outcome <> 'matched'"), "serving_differences")
+    return serving.count_outcomes(compared)
+
+
 def catalog_clean_export(spark: SparkSession, root: str) -> DataFrame:
     """Clean the catalogue and replace a relational table with it (embedded database here)."""
     session.configure(spark)
@@ -405,6 +417,10 @@ def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sequences.listening_sessions(_star(spark, root).staged)
 
 
+def monthly_royalty_shares(spark: SparkSession, root: str) -> DataFrame:
+    return royalties.monthly_royalty_shares(_star(spark, root).fact)
+
+
 def similar_tracks(spark: SparkSession, root: str) -> DataFrame:
     session.configure(spark)
     return audiences.similar_tracks(read_table(spark, root, "listening_history"))
