@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Frequent words and those of the most recent texts are kept with their ids, up to about so many bytes.
+#: Words of the most recent texts are kept with their ids, up to about so many bytes.
 KNOWN_BYTES = 48 << 20
 #: A known word takes about so many bytes besides its characters.
 WORD_BYTES = 160
@@ -83,7 +83,7 @@ class Encoder:
     def _look_up(self, words: list[str]) -> np.ndarray:
         """Index of each of these different words among the known ones, which grow by the new ones."""
         if self.size > self.known_bytes:
-            self._forget_rare()
+            self.forget()
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int32, len(words))
         absent = np.flatnonzero(at < 0)
         if len(absent):
@@ -102,7 +102,6 @@ class Encoder:
                 places = np.repeat(self.starts[parts.ravel()] - ends + lengths.ravel(), lengths.ravel())
                 self._learn(marked, self.ids[places + np.arange(ends[-1], dtype=np.int32)], lengths.sum(axis=1, dtype=np.int32))
             at[absent] = np.fromiter(map(self.known.__getitem__, new), np.int32, len(new))
-        self.uses[at] += 1
         return at
 
     def _learn(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
@@ -111,7 +110,6 @@ class Encoder:
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths, dtype=np.int32) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids])
-        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int32)])
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in turn, and the number of each word's. Joined words encode faster."""
@@ -128,18 +126,6 @@ class Encoder:
                 every.append(np.array(text.ids, np.uint32))
         return np.concatenate(every), np.concatenate(counts)
 
-    def _forget_rare(self) -> None:
-        """Keep the more frequent half of the words at most, and none that was looked up only once."""
-        often = np.argsort(-self.uses, kind="stable")[: len(self.uses) // 2]
-        often = np.sort(often[self.uses[often] > 1])
-        words = list(self.known)  # in the order of their indexes
-        words = [words[i] for i in often.tolist()]
-        lengths = self.lengths[often]
-        ends = np.cumsum(lengths, dtype=np.int32)
-        ids = self.ids[np.repeat(self.starts[often] - ends + lengths, lengths) + np.arange(lengths.sum(), dtype=np.int32)]
-        self.forget()
-        self._learn(words, ids, lengths)
-
     def forget(self) -> None:
         """Free the memory that the known words take."""
         self.known: dict[str, int] = {}
@@ -147,4 +133,3 @@ class Encoder:
         self.ids = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int32)
         self.lengths = np.empty(0, np.int32)
-        self.uses = np.empty(0, np.int32)

@@ -33,14 +33,3 @@ def test_random_texts(vocab):
     pieces = ["word", "Word's", "İ", "é", "é", "́", ",", ".", "..", "3.14", "a.b,", "<|x|>", "'ll", " ", " ", "\n", "\t ", "日本", "🎵", "য়", "ß"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(3000)]
     assert same_ids(vocab, texts) == []
-
-
-def test_frequent_words_stay_known(vocab):
-    often = [f"often{i}" for i in range(200)]
-    encoder = Encoder(vocab, known_bytes=100_000)
-    for n in range(20):
-        texts = [" ".join([*often, *(f"rare{n}x{i}." for i in range(300))])]
-        (ids,) = encoder.encode(pa.array(texts))
-        assert ids.tolist() == encoder.tokenizer.encode(texts[0], add_special_tokens=False).ids
-        assert encoder.known.keys() >= set(often)
-    assert len(encoder.known) < 2000
