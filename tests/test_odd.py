@@ -7,7 +7,7 @@ from playlake.operators import staging
 from playlake.plans import jobs
 from playlake.plans.star import Star
 from tests.frames import diff_rows, duckdb_rows, spark_rows
-from playlake.operators import star_sql, songs_sql, serving_sql
+from playlake.operators import analytics_sql, star_sql, songs_sql, serving_sql
 
 ODD_CHECKED = {
     "stage_plays": star_sql.STAGE_PLAYS,
@@ -16,6 +16,9 @@ ODD_CHECKED = {
     "dim_artist_stats": star_sql.DIM_ARTIST_STATS,
     "top_songs": songs_sql.TOP_SONGS,
     "serving_user_metrics": serving_sql.SERVING_USER_METRICS,
+    "reconcile_serving_plays": serving_sql.RECONCILE_SERVING_PLAYS,
+    "similar_tracks": analytics_sql.SIMILAR_TRACKS,
+    "monthly_royalty_shares": analytics_sql.MONTHLY_ROYALTY_SHARES,
 }
 
 
