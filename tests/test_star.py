@@ -177,3 +177,15 @@ def test_fact_write_is_partitioned_by_date(spark, small_dir, tmp_folder):
     import os
 
     assert any(name.startswith("date_key=") for name in os.listdir(tmp_folder + "/fact"))
+
+
+def test_daily_totals_count_each_play_once_whatever_the_devices_list(spark):
+    """The device split may not multiply a day's plays; days without a date keep their row."""
+    rows = [play(f"e{i}", f"u{i % 2}", "t", 200000, "mobile", "2024-01-06T06:00:00") for i in range(3)]
+    staged = staging.stage_plays(spark.createDataFrame(rows, PLAY_SCHEMA))
+    fact = facts.fact_plays(staged)
+    undated = fact.limit(1).withColumn("date_key", F.lit(None).cast("date"))
+    devices = dimensions.dim_devices(staged)
+    daily = gold.fct_daily_plays(fact.unionByName(undated), devices.unionByName(devices))
+    got = {r["date_key"]: (r["total_plays"], r["unique_users"], r["completed_plays"], r["morning_plays"] is None) for r in daily.collect()}
+    assert got == {dt.date(2024, 1, 6): (3, 2, 3, False), None: (1, 1, 1, False)}
