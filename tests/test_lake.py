@@ -166,3 +166,35 @@ def test_flat_bronze_opens_new_files_only(spark, small_dir, tmp_folder):
     events.limit(7).coalesce(1).write.mode("append").parquet(inbox)
     for _ in range(2):
         assert flat_chart.load_flat_events(spark.read.schema(events.schema).parquet(inbox), wh).count() == n + 7
+
+
+def _array_folders(root, days=4):
+    """Made-up array files, two in each day's folder."""
+    for day in range(days):
+        os.makedirs(os.path.join(root, "raw", f"[{day}] a b"))
+        for part in range(2):
+            with open(os.path.join(root, "raw", f"[{day}] a b", f"{part}.json"), "w") as fh:
+                json.dump([{"event_id": f"{day}-{part}-{i}"} for i in range(2)], fh)
+
+
+def test_array_files_are_scanned_in_groups_of_folders(spark, tmp_folder):
+    _array_folders(tmp_folder)
+    assert [len(g) for g in lake.folder_groups(spark, tmp_folder, 4)] == [2, 2]
+    assert lake.folder_groups(spark, tmp_folder, 8) == [[tmp_folder]]
+    whole = lake.scan_json_arrays(spark, tmp_folder).collect()
+    assert len(whole) == 16
+    assert diff_rows(lake.scan_json_arrays(spark, tmp_folder, files_at_once=4).collect(), whole) == ""
+
+
+def test_bronze_load_in_groups_of_folders_is_all_or_nothing(spark, tmp_folder):
+    root = os.path.join(tmp_folder, "in")
+    _array_folders(root)
+    wh = Warehouse(spark, os.path.join(tmp_folder, "wh"))
+    load = lambda: lake.append_bronze(spark, wh, root, "*.json", "2024-04-01 00:00:00", files_at_once=3)
+    assert (load(), wh.read("bronze_plays").count(), load()) == (8, 16, 0)
+    for day, text in ((0, "[1]"), (3, "[1")):  # the second is cut off on purpose
+        with open(os.path.join(root, "raw", f"[{day}] a b", "new.json"), "w") as fh:
+            fh.write(text)
+    with pytest.raises(Exception, match="not a JSON array"):
+        load()
+    assert spark.read.parquet(wh.path("bronze_plays")).count() == 16
