@@ -47,6 +47,20 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def _shuffled_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = (blocks.apply(i).getName() for i in range(blocks.size()))
+    return {name for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+
+def test_similar_groups_remove_shuffle_files_of_ended_steps(spark, docs):
+    before, shuffles = _shuffled_files(spark), spark.sparkContext._jsc.sc().newShuffleId()
+    similar.similar_groups(docs)
+    made = spark.sparkContext._jsc.sc().newShuffleId() - shuffles - 1
+    left = {name.split("_")[1] for name in _shuffled_files(spark) - before}
+    assert made > 20 and len(left) < made / 4, (made, len(left))
+
+
 def test_similar_groups_match_all_pairs(docs):
     rows = [(r.doc_id, shingles(r.text)) for r in docs.collect() if r.doc_id is not None]
     group = {i: i for i, _ in rows}
