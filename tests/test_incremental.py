@@ -96,6 +96,33 @@ def test_backfill_loads_plays_that_qualify_again(spark, tmp_folder):
     assert {r.event_id for r in store.read().collect()} == {"e1", "e2", "e3"}
 
 
+def test_rows_staged_by_date_come_from_all_copies_up_to_then(spark):
+    def copy(event, played, day):
+        return play(event, "u", "t", played, "mobile", "2024-01-01T10:00:00", loaded=dt.datetime(2024, 1, day, 12))
+
+    rows = [copy("e1", 1, 1), copy("e1", 2, 3), copy("e2", 3, 2), copy("e2", 4, 2), copy("e1", 5, 4), copy("e3", 6, 4)]
+    passing = staging.passing_rows(_plays(spark, rows))
+    by_date = staging.staged_by_date(passing)
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
+    for day in days:
+        todays = passing.where(F.col("file_date") == F.lit(day)).select("event_id")
+        want = staging.dedupe(passing.where(F.col("file_date") <= F.lit(day))).join(todays, "event_id", "left_semi")
+        got = by_date.where(F.col("as_of_date") == F.lit(day)).drop("as_of_date")
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
+    assert by_date.count() == 5
+
+
+def test_loads_of_many_keys_give_the_same_fact(spark, tmp_folder, monkeypatch):
+    rows = [play(f"e{i}", "u", "t", i, "mobile", f"2024-01-0{1 + i % 3}T10:00:00") for i in range(9)]
+    fact = facts.fact_plays(staging.stage_plays(_plays(spark, rows)), None)
+    for most in (incremental.KEYS_TO_SEND, 0):
+        monkeypatch.setattr(incremental, "KEYS_TO_SEND", most)
+        store = incremental.FactStore(spark, f"{tmp_folder}/fact-{most}", tmp_folder + "/scratch")
+        store.replace(fact.where("play_duration_ms < 6"))
+        store.upsert(fact.where("play_duration_ms >= 3"))
+        assert sorted(r.event_id for r in store.read().collect()) == [f"e{i}" for i in range(9)]
+
+
 def test_unreadable_fact_stops_the_load(spark, tmp_folder, monkeypatch):
     store = incremental.FactStore(spark, tmp_folder + "/fact", tmp_folder + "/scratch")
     rows = [play(f"e{i}", "u", "t", 1, "mobile", "2024-01-01T10:00:00") for i in range(5)]
