@@ -123,6 +123,19 @@ def test_loads_of_many_keys_give_the_same_fact(spark, tmp_folder, monkeypatch):
         assert sorted(r.event_id for r in store.read().collect()) == [f"e{i}" for i in range(9)]
 
 
+def test_first_load_shuffles_staged_rows_not_those_of_the_fact(spark, tmp_folder, monkeypatch):
+    written = []
+    write = facts.write_fact
+    monkeypatch.setattr(facts, "write_fact", lambda fact, *a, **k: (written.append((fact, k)), write(fact, *a, **k)))
+    staged = staging.stage_plays(_plays(spark, [play(f"e{i}", "u", "t", i, "mobile", f"2024-01-0{i}T10:00:00") for i in (1, 2, 3)]))
+    store = incremental.FactStore(spark, tmp_folder + "/fact", tmp_folder + "/scratch")
+    incremental.incremental_load(store, staged)
+    assert [k for _, k in written] == [{"dealt": True}]
+    plan = written[0][0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" not in plan[plan.index("RepartitionByExpression"):]
+    assert sorted((r.event_id, r.date_key.day) for r in store.read().collect()) == [("e1", 1), ("e2", 2), ("e3", 3)]
+
+
 def test_unreadable_fact_stops_the_load(spark, tmp_folder, monkeypatch):
     store = incremental.FactStore(spark, tmp_folder + "/fact", tmp_folder + "/scratch")
     rows = [play(f"e{i}", "u", "t", 1, "mobile", "2024-01-01T10:00:00") for i in range(5)]
