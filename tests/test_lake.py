@@ -186,6 +186,21 @@ def test_array_files_are_scanned_in_groups_of_folders(spark, tmp_folder):
     assert diff_rows(lake.scan_json_arrays(spark, tmp_folder, files_at_once=4).collect(), whole) == ""
 
 
+def test_a_folder_of_many_array_files_is_read_in_parts(spark, tmp_folder):
+    root, wh = os.path.join(tmp_folder, "in"), Warehouse(spark, os.path.join(tmp_folder, "wh"))
+    _array_folders(root, days=1)
+    os.makedirs(os.path.join(root, "flat, [x]"))
+    for i in range(7):
+        with open(os.path.join(root, "flat, [x]", f"{i}, b*.json"), "w") as fh:
+            json.dump([{"event_id": str(i)}], fh)
+    assert sorted(map(len, lake.folder_groups(spark, root, 3))) == [1, 1, 3, 3]
+    whole = lake.scan_json_arrays(spark, root).collect()
+    assert len(whole) == 11
+    assert diff_rows(lake.scan_json_arrays(spark, root, files_at_once=3).collect(), whole) == ""
+    load = lambda: lake.append_bronze(spark, wh, root, "*.json", "2024-04-01 00:00:00", files_at_once=3)
+    assert (load(), wh.read("bronze_plays").count(), load()) == (9, 11, 0)
+
+
 def test_bronze_load_in_groups_of_folders_is_all_or_nothing(spark, tmp_folder):
     root = os.path.join(tmp_folder, "in")
     _array_folders(root)
