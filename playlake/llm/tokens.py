@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, repeat
@@ -21,6 +23,8 @@ MARKS = (",", ".")
 #: New words are encoded in texts of so many.
 JOINED_WORDS = 200
 BATCH_TEXTS = 50
+#: Lower-case words of these letters alone need no clean-up and aren't taken apart.
+LETTERS = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -32,6 +36,8 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> Encoder:
     """The encoder of this Python process, which keeps the words it knows from task to task."""
+    # Spark runs a task on each core. Threads of the library would only compete with them and take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(vocabulary)
 
 
@@ -52,6 +58,25 @@ class Encoder:
         ids = {text: self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("Word", "word", "word.", ".", "word,", ",")}
         self.folds_case = ids["Word"] == ids["word"]
         self.splits_marks = all(ids[f"word{mark}"] == ids["word"] + ids[mark] for mark in MARKS)
+        self.letters, self.ends = self._for_letters(json.loads(vocabulary))
+
+    def _for_letters(self, parts: dict) -> tuple:
+        """The same model without clean-up, for words of ``LETTERS``, and which ids end a word; None where it won't do."""
+        from tokenizers import Tokenizer
+
+        suffix, tokens = parts["model"].get("end_of_word_suffix"), parts["model"]["vocab"]
+        if parts["model"].get("type") != "BPE" or not suffix:
+            return None, None
+        bytewise = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        splits = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytewise]}
+        bare = {"normalizer": None, "pre_tokenizer": splits, "post_processor": None, "added_tokens": []}
+        letters = Tokenizer.from_str(json.dumps(parts | bare))
+        ends = np.zeros(max(tokens.values()) + 1, bool)
+        ends[[number for token, number in tokens.items() if token.endswith(suffix)]] = True
+        every = [chr(c) for c in range(256) if LETTERS.fullmatch(chr(c))]
+        sample = " ".join([*every, *(f"{a}{b}" for a in every for b in every), "unbelievable", "stra\xdfenm\xfcller"])
+        same = letters.encode(sample, add_special_tokens=False).ids == self.tokenizer.encode(sample, add_special_tokens=False).ids
+        return (letters, ends) if same else (None, None)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """An array of unsigned 32-bit ids for each text; null counts as empty."""
@@ -94,6 +119,10 @@ class Encoder:
             stems = [word[:-1] for word in marked]
             plain = dict.fromkeys(chain(set(new).difference(marked), stems, MARKS if marked else ()))
             plain = [word for word in plain if word not in self.known]
+            if self.letters:
+                simple = list(filter(LETTERS.fullmatch, plain))
+                self._learn(simple, *self._encode_letters(simple))
+                plain = [word for word in plain if word not in self.known]
             self._learn(plain, *self._encode_words(plain))
             if marked:
                 parts = np.array([(self.known[stem], self.known[word[-1]]) for stem, word in zip(stems, marked, strict=True)])
@@ -111,6 +140,16 @@ class Encoder:
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids])
 
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_words``, for words of ``LETTERS``: the last id of each word tells where it ends."""
+        every = [np.empty(0, np.uint32)]
+        for first in range(0, len(words), JOINED_WORDS * BATCH_TEXTS):
+            last = min(first + JOINED_WORDS * BATCH_TEXTS, len(words))
+            joined = [" ".join(words[i : min(i + JOINED_WORDS, last)]) for i in range(first, last, JOINED_WORDS)]
+            every += [np.array(text.ids, np.uint32) for text in self.letters.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate(every)
+        return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1).astype(np.int32)
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in turn, and the number of each word's. Joined words encode faster."""
         every, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int32)]

@@ -33,3 +33,15 @@ def test_random_texts(vocab):
     pieces = ["word", "Word's", "İ", "é", "é", "́", ",", ".", "..", "3.14", "a.b,", "<|x|>", "'ll", " ", " ", "\n", "\t ", "日本", "🎵", "য়", "ß"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(3000)]
     assert same_ids(vocab, texts) == []
+
+
+def test_words_of_letters_alone_skip_the_clean_up(vocab, monkeypatch):
+    rng = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randrange(1, 14))) + rng.choice(["", ",", "."]) for _ in range(300)) for _ in range(60)]
+    assert same_ids(vocab, texts) == []
+    cleaned = []
+    encode_words = Encoder._encode_words
+    monkeypatch.setattr(Encoder, "_encode_words", lambda self, words: cleaned.extend(words) or encode_words(self, words))
+    assert same_ids(vocab, ["straße déjà vu, it's 3.14"]) == []
+    assert sorted(cleaned) == [",", ".", "3.14", "it's"]
