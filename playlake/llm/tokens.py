@@ -7,16 +7,13 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words of the most recent texts are kept with their ids, up to about so many bytes.
-KNOWN_BYTES = 48 << 20
-#: A known word takes about so many bytes besides its characters.
-WORD_BYTES = 160
+#: Known words and their ids may take about so many bytes. The table is searched for each chunk of texts.
+KNOWN_BYTES = 8 << 20
 #: Texts are encoded together until they reach this many characters.
 CHUNK_CHARS = 1 << 21
 MARKS = (",", ".")
@@ -24,7 +21,7 @@ MARKS = (",", ".")
 JOINED_WORDS = 200
 BATCH_TEXTS = 50
 #: Lower-case words of these letters alone need no clean-up and aren't taken apart.
-LETTERS = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
+LETTERS = "[a-z\xdf-\xf6\xf8-\xff]"
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -58,25 +55,32 @@ class Encoder:
         ids = {text: self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("Word", "word", "word.", ".", "word,", ",")}
         self.folds_case = ids["Word"] == ids["word"]
         self.splits_marks = all(ids[f"word{mark}"] == ids["word"] + ids[mark] for mark in MARKS)
-        self.letters, self.ends = self._for_letters(json.loads(vocabulary))
+        self.letters, self.ends, self.alphabet = self._for_letters(json.loads(vocabulary))
 
     def _for_letters(self, parts: dict) -> tuple:
-        """The same model without clean-up, for words of ``LETTERS``, and which ids end a word; None where it won't do."""
-        from tokenizers import Tokenizer
+        """The same model without clean-up, for words of ``LETTERS``, which ids end a word, and how the model spells letters.
+
+        None where it won't do.
+        """
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
-        suffix, tokens = parts["model"].get("end_of_word_suffix"), parts["model"]["vocab"]
+        model = {name: value for name, value in parts["model"].items() if name != "type" and value is not None}
+        suffix, tokens = model.get("end_of_word_suffix"), model["vocab"]
         if parts["model"].get("type") != "BPE" or not suffix:
-            return None, None
-        bytewise = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        splits = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytewise]}
-        bare = {"normalizer": None, "pre_tokenizer": splits, "post_processor": None, "added_tokens": []}
-        letters = Tokenizer.from_str(json.dumps(parts | bare))
+            return None, None, None
+        merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+        # Every word comes once, so the library's own cache would only take time.
+        letters = Tokenizer(models.BPE(**model | {"merges": merges}, cache_capacity=0))
+        letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        bytewise = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        every = [chr(c) for c in range(256) if re.fullmatch(LETTERS, chr(c))]
+        alphabet = {ord(letter): bytewise.pre_tokenize_str(letter)[0][0] for letter in every}
         ends = np.zeros(max(tokens.values()) + 1, bool)
         ends[[number for token, number in tokens.items() if token.endswith(suffix)]] = True
-        every = [chr(c) for c in range(256) if LETTERS.fullmatch(chr(c))]
         sample = " ".join([*every, *(f"{a}{b}" for a in every for b in every), "unbelievable", "stra\xdfenm\xfcller"])
-        same = letters.encode(sample, add_special_tokens=False).ids == self.tokenizer.encode(sample, add_special_tokens=False).ids
-        return (letters, ends) if same else (None, None)
+        found = letters.encode(sample.translate(alphabet), add_special_tokens=False).ids
+        same = found == self.tokenizer.encode(sample, add_special_tokens=False).ids
+        return (letters, ends, alphabet) if same else (None, None, None)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """An array of unsigned 32-bit ids for each text; null counts as empty."""
@@ -95,60 +99,67 @@ class Encoder:
             texts = pc.ascii_lower(texts)
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
-        at = self._look_up(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        lengths = self.lengths[at]
-        ends = np.zeros(len(at) + 1, np.int32)
-        np.cumsum(lengths, out=ends[1:])
-        # Positions of every word's ids in the table of known ids, one after the other.
-        ids = self.ids[np.repeat(self.starts[at] - ends[:-1], lengths) + np.arange(ends[-1], dtype=np.int32)]
+        found = self._ids_of(words.dictionary).take(words.indices)
+        _, ends, ids = found.buffers()
+        ends = np.frombuffer(ends, np.int64, len(found) + 1) // 4 if len(found) else np.zeros(1, np.int64)
+        ids = np.frombuffer(ids, np.uint32, ends[-1]) if ends[-1] else np.empty(0, np.uint32)
         bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()].tolist()
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             yield ids[a:b]
 
-    def _look_up(self, words: list[str]) -> np.ndarray:
-        """Index of each of these different words among the known ones, which grow by the new ones."""
-        if self.size > self.known_bytes:
-            self.forget()
-        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int32, len(words))
-        absent = np.flatnonzero(at < 0)
-        if len(absent):
-            new = [words[i] for i in absent.tolist()]
-            # A comma or full stop after a letter is a token of its own, so the word before it will do.
-            # Letters beyond ASCII may end in a mark of their own once they are taken apart.
-            marked = [word for word in new if word[-1:] in MARKS and word[-2:-1].isalpha() and word[-2:-1].isascii()] if self.splits_marks else []
-            stems = [word[:-1] for word in marked]
-            plain = dict.fromkeys(chain(set(new).difference(marked), stems, MARKS if marked else ()))
-            plain = [word for word in plain if word not in self.known]
+    def _ids_of(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of each of these different words."""
+        if not self.splits_marks:
+            return self._look_up(words)
+        # A comma or full stop after a letter is a token of its own, so the word before it will do.
+        # Letters beyond ASCII may end in a mark of their own once they are taken apart.
+        marked = pc.match_substring_regex(words, "[A-Za-z][,.]$")
+        if not pc.any(marked).as_py():
+            return self._look_up(words)
+        whole = words.view(pa.binary())
+        stems = pc.if_else(marked, pc.binary_slice(whole, 0, -1), whole).view(pa.string())
+        parts = pa.concat_arrays([stems, pa.array(MARKS)]).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        endings = pa.scalar(b"", pa.large_binary())
+        for mark, mark_ids in zip(MARKS, ids[len(words) :], strict=True):
+            endings = pc.if_else(pc.and_(marked, pc.ends_with(words, mark)), mark_ids, endings)
+        return pc.binary_join_element_wise(ids[: len(words)], endings, pa.scalar(b"", pa.large_binary()))
+
+    def _look_up(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of each of these different words, which are known from then on."""
+        if self.words.nbytes + self.ids.nbytes > self.known_bytes:
+            self._make_room()
+        at = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().copy()
+        self.used[at[at >= 0]] = True
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            simple = np.zeros(len(new), bool)
             if self.letters:
-                simple = list(filter(LETTERS.fullmatch, plain))
-                self._learn(simple, *self._encode_letters(simple))
-                plain = [word for word in plain if word not in self.known]
-            self._learn(plain, *self._encode_words(plain))
-            if marked:
-                parts = np.array([(self.known[stem], self.known[word[-1]]) for stem, word in zip(stems, marked, strict=True)])
-                lengths = self.lengths[parts]
-                ends = np.cumsum(lengths, dtype=np.int32)
-                places = np.repeat(self.starts[parts.ravel()] - ends + lengths.ravel(), lengths.ravel())
-                self._learn(marked, self.ids[places + np.arange(ends[-1], dtype=np.int32)], lengths.sum(axis=1, dtype=np.int32))
-            at[absent] = np.fromiter(map(self.known.__getitem__, new), np.int32, len(new))
-        return at
-
-    def _learn(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.size += sum(map(len, words)) + WORD_BYTES * len(words)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths, dtype=np.int32) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+                simple = pc.match_substring_regex(words.take(pa.array(new)), f"^{LETTERS}+$").to_numpy(zero_copy_only=False)
+            for some, encode in ((new[simple], self._encode_letters), (new[~simple], self._encode_words)):
+                if len(some):
+                    at[some] = np.arange(len(self.words), len(self.words) + len(some))
+                    learnt = words.take(pa.array(some))
+                    self._learn(learnt, *encode(learnt.to_numpy(zero_copy_only=False).tolist()))
+        return self.ids.take(pa.array(at))
+
+    def _learn(self, words: pa.StringArray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        ends = np.zeros(len(words) + 1, np.int64)
+        np.cumsum(4 * lengths.astype(np.int64), out=ends[1:])
+        ids = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = pa.concat_arrays([self.ids, ids])
+        self.used = np.append(self.used, np.zeros(len(words), bool))
 
     def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """As ``_encode_words``, for words of ``LETTERS``: the last id of each word tells where it ends."""
-        every = [np.empty(0, np.uint32)]
+        every = []
         for first in range(0, len(words), JOINED_WORDS * BATCH_TEXTS):
             last = min(first + JOINED_WORDS * BATCH_TEXTS, len(words))
-            joined = [" ".join(words[i : min(i + JOINED_WORDS, last)]) for i in range(first, last, JOINED_WORDS)]
+            joined = [" ".join(words[i : min(i + JOINED_WORDS, last)]).translate(self.alphabet) for i in range(first, last, JOINED_WORDS)]
             every += [np.array(text.ids, np.uint32) for text in self.letters.encode_batch_fast(joined, add_special_tokens=False)]
         ids = np.concatenate(every)
-        return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1).astype(np.int32)
+        return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in turn, and the number of each word's. Joined words encode faster."""
@@ -165,10 +176,16 @@ class Encoder:
                 every.append(np.array(text.ids, np.uint32))
         return np.concatenate(every), np.concatenate(counts)
 
+    def _make_room(self) -> None:
+        """Keep the words that were met again since the last time, unless they are too many."""
+        again = pa.array(np.flatnonzero(self.used))
+        words, ids = self.words.take(again), self.ids.take(again)
+        self.forget()
+        if words.nbytes + ids.nbytes <= self.known_bytes // 2:
+            self.words, self.ids, self.used = words, ids, np.zeros(len(words), bool)
+
     def forget(self) -> None:
         """Free the memory that the known words take."""
-        self.known: dict[str, int] = {}
-        self.size = 0
-        self.ids = np.empty(0, np.uint32)
-        self.starts = np.empty(0, np.int32)
-        self.lengths = np.empty(0, np.int32)
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.large_binary())
+        self.used = np.zeros(0, bool)

@@ -45,3 +45,23 @@ def test_words_of_letters_alone_skip_the_clean_up(vocab, monkeypatch):
     monkeypatch.setattr(Encoder, "_encode_words", lambda self, words: cleaned.extend(words) or encode_words(self, words))
     assert same_ids(vocab, ["straße déjà vu, it's 3.14"]) == []
     assert sorted(cleaned) == [",", ".", "3.14", "it's"]
+
+
+def test_words_met_again_stay_known_when_room_is_made(vocab, monkeypatch):
+    cleaned = []
+    encode_words = Encoder._encode_words
+    monkeypatch.setattr(Encoder, "_encode_words", lambda self, words: cleaned.extend(words) or encode_words(self, words))
+    encoder = Encoder(vocab, 20_000)
+    whole = Tokenizer.from_str(vocab)
+    for first in range(0, 5000, 250):
+        text = " ".join(["it's", *(f"no{number}" for number in range(first, first + 250))])
+        (ids,) = encoder.encode(pa.array([text]))
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert encoder.words.nbytes + encoder.ids.nbytes < 40_000
+    assert cleaned.count("it's") == 1
+    assert len(cleaned) == 5001
+
+
+def test_texts_without_words(vocab):
+    assert [ids.tolist() for ids in Encoder(vocab).encode(pa.array(["", None, " \n"]))] == [[], [], []]
+    assert list(Encoder(vocab).encode(pa.array([], pa.string()))) == []
