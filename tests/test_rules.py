@@ -161,3 +161,8 @@ def test_song_master_matches_spellings(spark):
     catalogue = spark.createDataFrame([("Beyonc\u00e9", "Halo", None), ("Beyonc\u00e9", "Halo", 7)], "artist string, track string, popularity int")
     found = {tuple(r) for r in songs.song_master(staged, events, records, catalogue).collect()}
     assert found == {("beyonc\u00e9", "halo", 2, 0, 0, 7, 3), ("\u01f0", "x", 1, 0, 1, None, 2)}
+
+
+def test_a_json_object_is_parsed_no_more_often_than_its_rules_need(spark):
+    # By itself, inside an array and inside an object.
+    assert str(broker.json_object_text(F.col("value"))).count("try_parse_json") == 3
